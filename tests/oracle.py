@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -44,7 +44,21 @@ def rows(pdf: pd.DataFrame) -> list[tuple]:
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (isinstance(x, float) and math.isnan(x)) or x is pd.NaT
                                else x) for x in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=_key)
+
+
+def _key(row):
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -55,4 +69,5 @@ def assert_same(spark_df, folder: str, sql: str) -> None:
     got = spark_rows(spark_df)
     want = rows(duck(folder, sql))
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:3]
