@@ -18,7 +18,9 @@ def _read(package: str, name: str) -> str:
 
 def reference_sql(name: str, package: str = "marquee.operators") -> str:
     """The complete statement for query ``name`` with the shared views prepended."""
-    body = _read(package, name).strip().rstrip(";")
+    body = "\n".join(
+        line for line in _read(package, name).splitlines() if not line.startswith("--")
+    ).strip().rstrip(";")
     shared = _read("marquee.operators", _SHARED).strip()
     shared = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
     if body[:5].upper() == "WITH ":

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
 import math
 import os
 
@@ -61,8 +63,21 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _from_spark(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return calendar.timegm(v.utctimetuple()) * 1_000_000_000 + v.microsecond * 1000
+    if isinstance(v, (list, tuple)):
+        return tuple(_from_spark(x) for x in v)
+    if isinstance(v, float):
+        return None if math.isnan(v) else v + 0.0
+    return v
+
+
 def spark_rows(df) -> list[tuple]:
-    return rows(df.toPandas())
+    """Rows collected from Spark (session time zone UTC), normalised like DuckDB's."""
+    return sorted((tuple(_from_spark(x) for x in r) for r in df.collect()), key=_key)
 
 
 def assert_same(spark_df, folder: str, sql: str) -> None:
