@@ -24,16 +24,19 @@ def value_positions(
     group_cols: Sequence[str] = (),
     count_col: str | None = None,
     num_partitions: int | None = None,
+    distinct_only: bool = False,
 ) -> DataFrame:
-    """Distinct non-null values per group with ``_n`` (their row count, or the sum
-    of ``count_col``) and ``_before``: the number of the group's rows with a
-    smaller value, i.e. the value's first 0-based position in sorted order."""
+    """Distinct non-null values per group with ``_n`` (their row count, the sum of
+    ``count_col``, or 1 with ``distinct_only``) and ``_before``: the number of
+    the group's rows with a smaller value, i.e. the value's first 0-based
+    position in sorted order."""
     groups = list(group_cols)
     weight = F.col(count_col) if count_col else F.lit(1)
+    size = F.max(F.lit(1)) if distinct_only else F.sum(weight)
     counts = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(*groups, value_col)
-        .agg(F.sum(weight).cast("bigint").alias("_n"))
+        .agg(size.cast("bigint").alias("_n"))
     )
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -107,5 +110,5 @@ def exact_quantiles(
 
 def dense_index(ids: DataFrame, id_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Per group, number the distinct non-null ids 0..m-1 in ascending order (``idx``)."""
-    pos = value_positions(ids.select(*group_cols, id_col), id_col, group_cols)
+    pos = value_positions(ids.select(*group_cols, id_col), id_col, group_cols, distinct_only=True)
     return pos.select(*group_cols, id_col, F.col("_before").cast("int").alias("idx"))
