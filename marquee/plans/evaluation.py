@@ -132,3 +132,20 @@ def popularity_baseline_eval(spark: SparkSession, folder: str) -> DataFrame:
     return M.ranking_metrics(ranked, relevant, 100)
 
 
+
+
+def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write train, the relevant hold-out and ranked candidates as Parquet folders
+    (twice, in overwrite mode, leaving one copy) and return train read back."""
+    flagged = write_split(tables.ratings(spark, folder))
+    train, test = S.train_part(flagged), S.test_part(flagged)
+    out = workspace.new_folder(spark, "stage-tables")
+    outputs = {
+        "train": train,
+        "relevant_test": S.relevant_holdout(test),
+        "candidates": ranked_popular(train),
+    }
+    for _ in range(2):
+        for name, df in outputs.items():
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/train")
