@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee import workspace
 from marquee.operators import genome as G
+from marquee.operators import reshape as R
 from marquee.sources import tables
 
 EMBEDDING_K = 45
@@ -91,3 +92,13 @@ def build_item_embeddings(genome: DataFrame, out: str, k: int = EMBEDDING_K) ->
 def item_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     out = workspace.new_folder(spark, "item-embeddings")
     return build_item_embeddings(tables.genome_scores(spark, folder), out)
+
+
+def pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie-by-tag matrix, one column per tag, missing cells null."""
+    return R.pivot_table(tables.genome_scores(spark, folder), "movie_id", "tag_id", "relevance", "max")
+
+
+def tag_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie-by-tag matrix with missing cells filled with 0."""
+    return R.pivot_genome_scores(tables.genome_scores(spark, folder), agg_func="max")
