@@ -85,7 +85,11 @@ def exact_quantiles(
     groups = list(group_cols)
     pos = value_positions(df, value_col, groups)
     sizes = pos.groupBy(*groups).agg(F.sum("_n").alias("_m"))
-    joined = pos.join(F.broadcast(sizes), groups) if groups else pos.crossJoin(F.broadcast(sizes))
+    if groups:
+        # One row per group: the groups are the few columns or entities summarised.
+        joined = pos.join(F.broadcast(sizes), groups)
+    else:
+        joined = pos.withColumn("_m", sizes.scalar())
     v = F.col(value_col).cast("double")
     aggs = []
     for i, q in enumerate(quantiles):

@@ -27,14 +27,14 @@ def popular_candidates(train: DataFrame, k: int = 100) -> DataFrame:
     """Offer every train user the ``k`` most-rated train movies, scored by their count.
 
     Seen pairs are kept; :func:`exclude_seen` removes them. The top-k list is
-    packed into one row of at most ``k`` elements and attached to each user
-    through a broadcast of that single row.
+    packed into one value of at most ``k`` elements, evaluated once as a scalar
+    subquery and expanded for each user.
     """
     top = most_rated(train, k).agg(
         F.collect_list(F.struct(F.col(ITEM), F.col(SCORE))).alias("_top")
     )
     users = train.select(USER).distinct()
-    return users.crossJoin(F.broadcast(top)).select(USER, F.inline("_top"))
+    return users.select(USER, F.inline(top.scalar()))
 
 
 def flatten_recommendations(nested: DataFrame, list_col: str = "recommendations") -> DataFrame:

@@ -4,8 +4,8 @@ r is a rating, n a user's or movie's count of non-null ratings, rbar their
 mean and s their sample deviation; mu and sigma are the mean and sample
 deviation of all non-null train ratings. Every feature is fitted on train only.
 
-Global values live in one-row DataFrames that are joined by broadcast, so no
-value is collected to the driver and the plan stays lazy.
+Global values live in one-row DataFrames read as scalar subqueries, so no
+value is collected to the driver by the caller and the plan stays lazy.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.columns import ITEM, RATING, TIME, USER
+from marquee.functions.scalars import row_value
 
 _SECONDS_PER_DAY = 86_400
 
@@ -35,9 +36,9 @@ def global_std(train: DataFrame) -> DataFrame:
     return global_stats(train).select("sigma")
 
 
-def _utc_day(col: str) -> F.Column:
+def _utc_day(ts: F.Column) -> F.Column:
     """Calendar day number in UTC, independent of the session time zone."""
-    return F.floor(F.unix_seconds(F.col(col)) / F.lit(_SECONDS_PER_DAY))
+    return F.floor(F.unix_seconds(ts) / F.lit(_SECONDS_PER_DAY))
 
 
 def user_features(train: DataFrame, k_shrinkage: float, stats: DataFrame | None = None) -> DataFrame:
@@ -54,14 +55,16 @@ def user_features(train: DataFrame, k_shrinkage: float, stats: DataFrame | None
     )
     n = F.col("user_rating_count")
     std = F.when(n >= 2, F.col("_s")).otherwise(F.lit(0.0))
-    return per_user.crossJoin(F.broadcast(stats.select("sigma", "last_at"))).select(
+    g = row_value(stats.select("sigma", "last_at"))
+    return per_user.select(
         USER,
         "user_avg_rating",
         "user_rating_count",
         std.alias("user_rating_std"),
         F.log1p(n).alias("user_log_count"),
-        (_utc_day("last_at") - _utc_day("_last")).cast("int").alias("days_since_last_activity"),
-        ((n * std + F.lit(float(k_shrinkage)) * F.col("sigma")) / (n + F.lit(float(k_shrinkage))))
+        (_utc_day(g["last_at"]) - _utc_day(F.col("_last"))).cast("int")
+        .alias("days_since_last_activity"),
+        ((n * std + F.lit(float(k_shrinkage)) * g["sigma"]) / (n + F.lit(float(k_shrinkage))))
         .alias("user_bayes_std"),
     )
 
@@ -80,11 +83,12 @@ def item_features(train: DataFrame, c_prior: float = 50.0, stats: DataFrame | No
     stats = global_stats(train) if stats is None else stats
     n = F.col("_n")
     c = F.lit(float(c_prior))
-    return _item_counts(train).crossJoin(F.broadcast(stats.select("mu"))).select(
+    mu = row_value(stats.select("mu"))["mu"]
+    return _item_counts(train).select(
         ITEM,
         F.col("_rbar").alias("item_avg_rating"),
         n.alias("item_rating_count"),
-        ((c * F.col("mu") + n * F.col("_rbar")) / (c + n)).alias("item_bayesian_avg"),
+        ((c * mu + n * F.col("_rbar")) / (c + n)).alias("item_bayesian_avg"),
         F.log1p(n).alias("item_log_count"),
     )
 
@@ -93,8 +97,9 @@ def item_bias(train: DataFrame, reg: float = 10.0, stats: DataFrame | None = Non
     """b_i = n * (rbar - mu) / (lambda + n); null for a movie without ratings."""
     stats = global_stats(train) if stats is None else stats
     n = F.col("_n")
-    return _item_counts(train).crossJoin(F.broadcast(stats.select("mu"))).select(
-        ITEM, (n * (F.col("_rbar") - F.col("mu")) / (F.lit(float(reg)) + n)).alias("item_bias")
+    mu = row_value(stats.select("mu"))["mu"]
+    return _item_counts(train).select(
+        ITEM, (n * (F.col("_rbar") - mu) / (F.lit(float(reg)) + n)).alias("item_bias")
     )
 
 
@@ -120,14 +125,11 @@ def user_bias(
         .agg(F.sum(F.col("_m") * F.col("item_bias")).alias("_s"))
     )
     n = F.col("_n")
-    return (
-        per_user.join(bias_sums, USER, "left")
-        .crossJoin(F.broadcast(stats.select("mu")))
-        .select(
-            USER,
-            ((n * (F.col("_rbar") - F.col("mu")) - F.coalesce(F.col("_s"), F.lit(0.0)))
-             / (F.lit(float(reg)) + n)).alias("user_bias"),
-        )
+    mu = row_value(stats.select("mu"))["mu"]
+    return per_user.join(bias_sums, USER, "left").select(
+        USER,
+        ((n * (F.col("_rbar") - mu) - F.coalesce(F.col("_s"), F.lit(0.0)))
+         / (F.lit(float(reg)) + n)).alias("user_bias"),
     )
 
 
@@ -140,19 +142,19 @@ def expected_rating(
     adaptive execution splits a popular movie's or a heavy user's partition.
     """
     stats = global_stats(train) if stats is None else stats
+    mu = row_value(stats.select("mu"))["mu"]
     return (
         train.where(F.col(ITEM).isNotNull())
         .select(USER, ITEM, RATING)
         .join(user_biases, USER)
         .join(item_biases, ITEM)
-        .crossJoin(F.broadcast(stats.select("mu")))
         .select(
             USER,
             ITEM,
             RATING,
             "user_bias",
             "item_bias",
-            (F.col("mu") + F.col("user_bias") + F.col("item_bias")).alias("expected_rating"),
+            (mu + F.col("user_bias") + F.col("item_bias")).alias("expected_rating"),
         )
     )
 

@@ -38,26 +38,38 @@ def assemble_vectors(genome: DataFrame, vocabulary: list[int] | None = None,
                      output_col: str = "features") -> DataFrame:
     """One row per movie with its tag scores as ``array<double>`` in vocabulary order.
 
-    Rows are hash-partitioned by movie once; the per-cell and per-movie
-    aggregates then reuse that partitioning. Repeated cells keep their largest
-    score; absent or null cells become 0.
+    Each tag is mapped to its vector position through a broadcast of the
+    vocabulary (bounded by MAX_VOCABULARY). Rows are hash-partitioned by movie
+    once; the per-cell and per-movie aggregates reuse that partitioning.
+    Repeated cells keep their largest score; absent or null cells become 0.
     """
+    spark = genome.sparkSession
     vocab = tag_vocabulary(genome) if vocabulary is None else vocabulary
+    positions = spark.createDataFrame(list(enumerate(vocab)), "_pos int, tag_id int")
     cells = (
-        genome.where(F.col("tag_id").isNotNull())
+        genome.join(F.broadcast(positions), "tag_id")
         .repartition(ITEM)
-        .groupBy(ITEM, "tag_id")
+        .groupBy(ITEM, "_pos")
         .agg(F.max(F.col("relevance").cast("double")).alias("_r"))
     )
+    d = len(vocab)
     packed = cells.groupBy(ITEM).agg(
-        F.map_from_entries(F.collect_list(F.struct("tag_id", "_r"))).alias("_cells")
-    )
-    layout = F.array(*[F.lit(t) for t in vocab])
-    return packed.select(
-        ITEM,
-        F.transform(layout, lambda t: F.coalesce(F.try_element_at("_cells", t), F.lit(0.0)))
-        .alias(output_col),
+        F.array_sort(F.collect_list(F.struct("_pos", "_r"))).alias("_cells")
     )
+    # The cells are sorted by position; a position's value sits at its index
+    # minus the number of missing positions before it, so each lookup is O(1)
+    # plus a scan of the (few) missing positions.
+    present = F.transform("_cells", lambda c: c["_pos"])
+    values = F.transform("_cells", lambda c: c["_r"])
+    missing = F.array_except(F.sequence(F.lit(0), F.lit(d - 1)), present)
+    staged = packed.select(ITEM, values.alias("_v"), missing.alias("_miss"))
+
+    def cell(i):
+        shift = F.size(F.filter("_miss", lambda x: x < i))
+        value = F.try_element_at("_v", i - shift + 1)
+        return F.when(F.array_contains("_miss", i), F.lit(0.0)).otherwise(F.coalesce(value, F.lit(0.0)))
+
+    return staged.select(ITEM, F.transform(F.sequence(F.lit(0), F.lit(d - 1)), cell).alias(output_col))
 
 
 def _scale(vectors: DataFrame, input_col: str, output_col: str, with_mean: bool,
@@ -100,11 +112,15 @@ def _norm(x: Column, p: int) -> Column:
 
 def normalize_vectors(vectors: DataFrame, p: int = 2, input_col: str = "features",
                       output_col: str = "normed") -> DataFrame:
-    """x divided by its p-norm (p = 1 or 2); a zero vector stays zero."""
-    norm = _norm(F.col(input_col), p)
-    return vectors.select(
+    """x divided by its p-norm (p = 1 or 2); a zero vector stays zero.
+
+    The norm is computed once per row in its own projection, then each element
+    is divided by it.
+    """
+    with_norm = vectors.select(ITEM, input_col, _norm(F.col(input_col), p).alias("_norm"))
+    return with_norm.select(
         ITEM,
-        F.when(norm > 0, F.transform(input_col, lambda v: v / norm))
+        F.when(F.col("_norm") > 0, F.transform(input_col, lambda v: v / F.col("_norm")))
         .otherwise(F.col(input_col))
         .alias(output_col),
     )
@@ -173,11 +189,13 @@ def variance_table(spark, comps: Components) -> DataFrame:
 
 def choose_k(variance: DataFrame, thresholds=(0.7, 0.9)) -> DataFrame:
     """Per threshold t, the smallest component count whose cumulative share reaches t."""
-    spark = variance.sparkSession
-    ts = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
-    return (
-        ts.crossJoin(F.broadcast(variance))
-        .where(F.col("cumulative") >= F.col("threshold"))
-        .groupBy("threshold")
-        .agg(F.min("component").cast("int").alias("k"))
-    )
+    rows = [
+        variance.where(F.col("cumulative") >= F.lit(float(t))).agg(
+            F.lit(float(t)).alias("threshold"), F.min("component").cast("int").alias("k")
+        )
+        for t in thresholds
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

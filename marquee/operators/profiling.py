@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.columns import ITEM, RATING, TIME, USER
 from marquee.functions.binning import equal_width_histogram
 from marquee.functions.ordering import exact_quantiles
+from marquee.functions.scalars import row_value
 
 SUMMARY_COLUMNS = (USER, ITEM, RATING)
 QUARTILES = (0.25, 0.5, 0.75)
@@ -208,7 +209,15 @@ def profile_report(ratings: DataFrame) -> DataFrame:
     tail = long_tail_share(ratings).select(
         F.col("share_lt_5").alias("share_movies_lt_5"), F.col("share_lt_10").alias("share_movies_lt_10")
     )
-    wide = totals.crossJoin(per_user).crossJoin(tail)
+    extra = row_value(per_user)
+    shares = row_value(tail)
+    wide = totals.select(
+        "*",
+        extra["min_user_ratings"].alias("min_user_ratings"),
+        extra["max_user_ratings"].alias("max_user_ratings"),
+        shares["share_movies_lt_5"].alias("share_movies_lt_5"),
+        shares["share_movies_lt_10"].alias("share_movies_lt_10"),
+    )
     denom = F.col("users").cast("double") * F.col("movies").cast("double")
     wide = wide.withColumn(
         "density_pct", F.when(denom > 0, F.lit(100.0) * F.col("rows") / denom)
@@ -234,9 +243,11 @@ def genome_completeness(genome: DataFrame) -> DataFrame:
     )
     present = genome.where(rel.isNotNull()).select(ITEM, "tag_id").distinct().agg(
         F.count(F.lit(1)).alias("cells_present")
-    )
-    distinct_rows = genome.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    return totals.crossJoin(present).crossJoin(distinct_rows).select(
+    ).scalar()
+    distinct_rows = genome.distinct().agg(F.count(F.lit(1)).alias("_distinct")).scalar()
+    return totals.select(
+        "*", present.alias("cells_present"), distinct_rows.alias("_distinct")
+    ).select(
         F.col("movies").cast("bigint"),
         F.col("tags").cast("bigint"),
         F.col("cells_present").cast("bigint"),
@@ -252,10 +263,8 @@ def null_counts(genome: DataFrame) -> DataFrame:
     Counted from the long form (movies minus movies with a non-null score), so
     the 1,128-column matrix is never built.
     """
-    movies = genome.agg(F.count_distinct(ITEM).alias("_movies"))
+    movies = genome.agg(F.count_distinct(ITEM).alias("_movies")).scalar()
     per_tag = genome.groupBy("tag_id").agg(
         F.count_distinct(F.when(F.col("relevance").isNotNull(), F.col(ITEM))).alias("_have")
     )
-    return per_tag.crossJoin(F.broadcast(movies)).select(
-        "tag_id", (F.col("_movies") - F.col("_have")).cast("bigint").alias("null_cells")
-    )
+    return per_tag.select("tag_id", (movies - F.col("_have")).cast("bigint").alias("null_cells"))

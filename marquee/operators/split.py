@@ -40,16 +40,20 @@ def _instant(time_col: str) -> Column:
     return F.coalesce(F.unix_micros(F.col(time_col)), F.lit(_NULL_INSTANT))
 
 
+def _day(instant: Column) -> Column:
+    # Non-nullable by construction, so both uses of the per-instant counts plan
+    # identically and share one shuffle.
+    return F.coalesce(F.floor(instant / F.lit(_MICROS_PER_DAY)), F.lit(_NULL_INSTANT))
+
+
 def position_flags(
     df: DataFrame, threshold: float = 0.8, user_col: str = USER, time_col: str = TIME
 ) -> DataFrame:
     """One row per (user, instant) with its row count ``_c`` and ``_in_train``: p <= threshold."""
-    keyed = df.select(user_col, _instant(time_col).alias("_t"))
-    per_instant = (
-        keyed.groupBy(user_col, "_t")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_day", F.floor(F.col("_t") / F.lit(_MICROS_PER_DAY)))
+    keyed = df.select(user_col, _instant(time_col).alias("_t")).withColumn(
+        "_day", _day(F.col("_t"))
     )
+    per_instant = keyed.groupBy(user_col, "_day", "_t").agg(F.count(F.lit(1)).alias("_c"))
     per_day = per_instant.groupBy(user_col, "_day").agg(F.sum("_c").alias("_cd"))
     by_user_day = Window.partitionBy(user_col).orderBy("_day")
     day_offsets = per_day.select(

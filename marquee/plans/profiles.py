@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import profiling as P
+from marquee.operators.reshape import pivot_table
 from marquee.sources import tables
 
 
@@ -71,3 +72,10 @@ def genome_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return P.null_counts(tables.genome_scores(spark, folder))
+
+
+def pivot_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, how many ratings it received at each star value: the wide pivot
+    with the count aggregate, one column per distinct rating value."""
+    ratings = tables.ratings(spark, folder).where("movie_id IS NOT NULL AND rating IS NOT NULL")
+    return pivot_table(ratings, "movie_id", "rating", "user_id", "count")

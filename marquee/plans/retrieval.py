@@ -177,7 +177,7 @@ def planted_preference_check(planted: DataFrame) -> DataFrame:
         .join(groups, "movie_id")
         .agg(F.avg((F.col("user_group") == F.col("movie_group")).cast("double")).alias("own_group_share"))
     )
-    ndcg_als = M.ranking_metrics(als, relevant, K).select(F.col("ndcg_at_100").alias("ndcg_als"))
-    ndcg_pop = M.ranking_metrics(pop, relevant, K).select(F.col("ndcg_at_100").alias("ndcg_popular"))
-    return own.crossJoin(ndcg_als).crossJoin(ndcg_pop)
+    ndcg_als = M.ranking_metrics(als, relevant, K).select("ndcg_at_100").scalar()
+    ndcg_pop = M.ranking_metrics(pop, relevant, K).select("ndcg_at_100").scalar()
+    return own.select("own_group_share", ndcg_als.alias("ndcg_als"), ndcg_pop.alias("ndcg_popular"))
 

@@ -67,3 +67,32 @@ def test_model_round_trip_scores_identically(spark, fitted, tmp_path):
     b = A.recommend(loaded, fitted.index, 20).withColumnRenamed("score", "b")
     joined = a.join(b, ["user_id", "movie_id"], "full")
     assert joined.where(F.col("a").isNull() | F.col("b").isNull() | (F.col("a") != F.col("b"))).count() == 0
+
+
+def test_implicit_user_factors_solve_normal_equations(fitted):
+    """Each user's factors x solve (Y'Y + sum c1 y y' + reg * n * I) x = sum (1 + c1) y,
+    with c1 = alpha * r over the user's train rows (repeats included)."""
+    import numpy as np
+
+    items = {r["id"]: np.array(r["features"], dtype=float)
+             for r in fitted.model.itemFactors.collect()}
+    users = {r["id"]: np.array(r["features"], dtype=float)
+             for r in fitted.model.userFactors.collect()}
+    ids = sorted(items)
+    y = np.array([items[i] for i in ids])
+    yty = y.T @ y
+    rows = A.to_indexed(fitted.train, fitted.index).toPandas()
+    alpha, reg = A.IMPLICIT_SETTINGS["alpha"], A.IMPLICIT_SETTINGS["regParam"]
+    worst = 0.0
+    for u, grp in rows.groupby("user_idx"):
+        lhs = yty.copy()
+        rhs = np.zeros(y.shape[1])
+        for i, r in zip(grp["item_idx"], grp["rating"]):
+            v = items[i]
+            c1 = alpha * r
+            lhs += c1 * np.outer(v, v)
+            rhs += (1 + c1) * v
+        lhs += reg * len(grp) * np.eye(y.shape[1])
+        x = users[u]
+        worst = max(worst, np.linalg.norm(lhs @ x - rhs) / np.linalg.norm(rhs))
+    assert worst < 1e-4, worst
