@@ -8,10 +8,8 @@ model, so its results are reproducible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee import workspace
-from marquee.columns import ITEM, SCORE, USER
 from marquee.operators import candidates as C
 from marquee.operators import metrics as M
 from marquee.operators import split as S
