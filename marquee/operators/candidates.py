@@ -56,9 +56,11 @@ def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     """Candidate rows whose (user, movie) pair does not occur in ``seen``.
 
     A seen row with a null rating still counts as seen. Columns are unchanged
-    and nothing else is deduplicated.
+    and nothing else is deduplicated. The seen pairs are made distinct first
+    (with map-side partial aggregation), so a pair rated over and over reaches
+    the join once instead of forming a hot key on its unsplittable side.
     """
-    pairs = seen.where(F.col(ITEM).isNotNull()).select(USER, ITEM)
+    pairs = seen.where(F.col(ITEM).isNotNull()).select(USER, ITEM).distinct()
     return candidates.join(pairs, [USER, ITEM], "left_anti")
 
 
