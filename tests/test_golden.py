@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from marquee.functions.binning import equal_width_histogram
 from marquee.operators import features as Fe
 from marquee.operators import metrics as M
 from marquee.operators import split as S
@@ -110,3 +111,24 @@ def test_metric_cases(spark):
     assert summary["users"] == len(CASES)
     empty = M.ranking_metrics(c.limit(0), r, 3).first()
     assert empty["users"] == 0 and empty["map"] is None
+
+
+def test_split_with_null_times_and_ties(spark):
+    t = [dt.datetime(2020, 2, d) for d in (1, 2, 3)]
+    rows = [(5, 1, 3.0, None), (5, 2, 3.0, None), (5, 3, 3.0, t[0]), (5, 4, 3.0, t[1]),
+            (5, 5, 3.0, t[2]), (6, 1, 2.0, t[0]), (6, 2, 2.0, t[0]), (6, 2, 2.0, t[0])]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating float, rated_at timestamp")
+    train, test = S.chronological_split(df, 0.8)
+    assert sorted(r["movie_id"] for r in test.collect()) == [5]
+    assert train.count() == 7
+    assert train.unionAll(test).exceptAll(df).count() == 0 and df.exceptAll(train.unionAll(test)).count() == 0
+
+
+def test_histogram_edges(spark):
+    values = spark.createDataFrame([("a", float(v)) for v in (1, 1, 2, 3, 5, 8, 9)]
+                                   + [("b", 3.0), ("b", 3.0)], "g string, v double")
+    got = {(r["g"], r["bin"]): (r["lo"], r["hi"], r["count"])
+           for r in equal_width_histogram(values, "g", "v", 4).collect()}
+    assert [got[("a", b)] for b in (1, 2, 3, 4)] == [(1, 3, 3), (3, 5, 1), (5, 7, 1), (7, 9, 2)]
+    assert [got[("b", b)][2] for b in (1, 2, 3, 4)] == [0, 0, 2, 0]
+    assert got[("b", 1)][0] == 2.5 and got[("b", 4)][1] == 3.5
