@@ -12,8 +12,8 @@ def equal_width_histogram(values: DataFrame, group_col: str, value_col: str, bin
     Edges are e_i = lo + i * (hi - lo) / B with e_B = hi; bin b holds
     e_(b-1) <= v < e_b and the last bin also holds v = hi. When lo = hi the
     range is widened to lo - 0.5 .. hi + 0.5. Output: group, bin, lo, hi, count.
-    The bounds table has one row per group, so attaching it is a broadcast of
-    a bounded table.
+    The bounds table has one row per group; adaptive execution broadcasts it
+    when its measured size is small.
     """
     v = F.col(value_col).cast("double")
     raw = values.where(F.col(value_col).isNotNull()).groupBy(group_col).agg(
@@ -26,7 +26,7 @@ def equal_width_histogram(values: DataFrame, group_col: str, value_col: str, bin
         F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
     )
     b = F.lit(bins)
-    binned = values.where(F.col(value_col).isNotNull()).join(F.broadcast(bounds), group_col).select(
+    binned = values.where(F.col(value_col).isNotNull()).join(bounds, group_col).select(
         group_col,
         F.least(b, F.floor((v - F.col("_lo")) * b / (F.col("_hi") - F.col("_lo"))).cast("int") + 1)
         .alias("bin"),

@@ -59,8 +59,9 @@ def value_positions(
         F.coalesce(F.sum("_tot").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_off"),
     )
-    # One row per (partition, group): bounded by partitions x groups.
-    return local.join(F.broadcast(offsets), ["_pid", *groups]).select(
+    # One row per (partition, group); adaptive execution broadcasts it when its
+    # measured size allows, and shuffles it otherwise.
+    return local.join(offsets, ["_pid", *groups]).select(
         *groups, value_col, "_n", (F.col("_off") + F.col("_local")).cast("bigint").alias("_before")
     )
 
@@ -86,8 +87,7 @@ def exact_quantiles(
     pos = value_positions(df, value_col, groups)
     sizes = pos.groupBy(*groups).agg(F.sum("_n").alias("_m"))
     if groups:
-        # One row per group: the groups are the few columns or entities summarised.
-        joined = pos.join(F.broadcast(sizes), groups)
+        joined = pos.join(sizes, groups)
     else:
         joined = pos.withColumn("_m", sizes.scalar())
     v = F.col(value_col).cast("double")

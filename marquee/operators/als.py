@@ -54,6 +54,7 @@ def extend_id_index(index: DataFrame, ratings: DataFrame) -> DataFrame:
     """Rows to append to ``index`` for ids it lacks, numbered after its largest idx."""
     new_ids = _ids(ratings).join(index.select("kind", "id"), ["kind", "id"], "left_anti")
     fresh = dense_index(new_ids, "id", ["kind"])
+    # One row per kind ('user', 'movie').
     tops = index.groupBy("kind").agg((F.max("idx") + 1).alias("_base"))
     return fresh.join(F.broadcast(tops), "kind", "left").select(
         "kind", "id", (F.col("idx") + F.coalesce(F.col("_base"), F.lit(0))).cast("int").alias("idx")
