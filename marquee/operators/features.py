@@ -29,10 +29,12 @@ def global_stats(train: DataFrame) -> DataFrame:
 
 
 def global_mean(train: DataFrame) -> DataFrame:
+    """One row: ``mu``, the mean of the non-null train ratings."""
     return global_stats(train).select("mu")
 
 
 def global_std(train: DataFrame) -> DataFrame:
+    """One row: ``sigma``, the sample deviation of the non-null train ratings."""
     return global_stats(train).select("sigma")
 
 

@@ -125,6 +125,7 @@ def activity_summary(ratings: DataFrame) -> DataFrame:
 
 
 def activity_histogram(ratings: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of ratings per user and per movie, every bin reported."""
     return equal_width_histogram(_activity_long(ratings), "entity", "n", bins)
 
 

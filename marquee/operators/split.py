@@ -98,10 +98,12 @@ def flag_split(
 
 
 def train_part(flagged: DataFrame) -> DataFrame:
+    """The train rows of a flagged split, with the input's columns."""
     return flagged.where(F.col(_FLAG)).drop(_FLAG)
 
 
 def test_part(flagged: DataFrame) -> DataFrame:
+    """The test rows of a flagged split, with the input's columns."""
     return flagged.where(~F.col(_FLAG)).drop(_FLAG)
 
 
@@ -114,10 +116,12 @@ def chronological_split(
 
 
 def split_train(df: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each user's earliest rows up to the threshold position."""
     return chronological_split(df, threshold)[0]
 
 
 def split_test(df: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each user's rows after the threshold position."""
     return chronological_split(df, threshold)[1]
 
 

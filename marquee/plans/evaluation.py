@@ -21,30 +21,37 @@ def _split(spark: SparkSession, folder: str, threshold: float = 0.8):
 
 
 def split_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Train part of the per-user chronological split of the rating log at 0.8."""
     return _split(spark, folder)[0]
 
 
 def split_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Test part of the per-user chronological split of the rating log at 0.8."""
     return _split(spark, folder)[1]
 
 
 def relevant_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows rated 4 or more: the movies evaluation counts as relevant."""
     return S.relevant_holdout(_split(spark, folder)[1])
 
 
 def split_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Achieved train share of the split and the number of users without a test row."""
     return S.split_share(tables.ratings(spark, folder))
 
 
 def validation_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rows labelled 'fit' or 'validation' by a second chronological split."""
     return S.validation_split(split_train(spark, folder))
 
 
 def popular_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most-rated train movies offered to every train user."""
     return C.popular_candidates(split_train(spark, folder), 100)
 
 
 def exclude_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity candidates minus the pairs each user already rated in train."""
     train = split_train(spark, folder)
     return C.exclude_seen(C.popular_candidates(train, 100), train)
 
@@ -55,10 +62,12 @@ def ranked_popular(train: DataFrame, k: int = 100) -> DataFrame:
 
 
 def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Unseen popularity candidates ranked by score, then movie id."""
     return ranked_popular(split_train(spark, folder))
 
 
 def top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """The final ten candidates per user, ranked 1 to 10."""
     return C.top_n(rank_candidates(spark, folder), 10)
 
 
@@ -73,36 +82,43 @@ def _ranked_and_relevant(spark: SparkSession, folder: str):
 
 
 def eval_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per evaluated user, the ranked predicted movies and the relevant movies."""
     ranked, relevant, _ = _ranked_and_relevant(spark, folder)
     return M.eval_lists(ranked, relevant)
 
 
 def precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user precision at 100 of the popularity candidates."""
     ranked, relevant, _ = _ranked_and_relevant(spark, folder)
     return M.precision_at_k(ranked, relevant, 100)
 
 
 def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user recall at 100 of the popularity candidates."""
     ranked, relevant, _ = _ranked_and_relevant(spark, folder)
     return M.recall_at_k(ranked, relevant, 100)
 
 
 def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user NDCG at 100 of the popularity candidates."""
     ranked, relevant, _ = _ranked_and_relevant(spark, folder)
     return M.ndcg_at_k(ranked, relevant, 100)
 
 
 def average_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user average precision of the popularity candidates."""
     ranked, relevant, _ = _ranked_and_relevant(spark, folder)
     return M.average_precision(ranked, relevant)
 
 
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean precision, recall, NDCG at 100 and MAP over evaluated users, and their count."""
     ranked, relevant, _ = _ranked_and_relevant(spark, folder)
     return M.ranking_metrics(ranked, relevant, 100)
 
 
 def evaluated_users(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users have candidates, relevant movies, both, and any test row."""
     ranked, relevant, test = _ranked_and_relevant(spark, folder)
     return M.evaluated_users(ranked, relevant, test)
 

@@ -15,22 +15,27 @@ EMBEDDING_K = 45
 
 
 def assemble_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One dense tag vector per movie in ascending tag order, gaps as 0."""
     return G.assemble_vectors(tables.genome_scores(spark, folder))
 
 
 def standardize_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag vectors scaled to zero mean and unit sample deviation per tag."""
     return G.standardize_vectors(assemble_vectors(spark, folder))
 
 
 def center_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag vectors with each tag's mean subtracted."""
     return G.center_vectors(assemble_vectors(spark, folder))
 
 
 def normalize_l2(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag vectors scaled to unit Euclidean length."""
     return G.normalize_vectors(assemble_vectors(spark, folder), 2)
 
 
 def normalize_l1(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag vectors scaled so their absolute values sum to one."""
     return G.normalize_vectors(assemble_vectors(spark, folder), 1)
 
 
@@ -39,11 +44,13 @@ def _centered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share and running total of variance for every principal component."""
     centered = _centered(spark, folder)
     return G.variance_table(spark, G.fit_components(centered, "centered", EMBEDDING_K))
 
 
 def pca_choose_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest component count reaching 70 % and 90 % of the variance."""
     return G.choose_k(pca_variance(spark, folder), (0.7, 0.9))
 
 
@@ -89,6 +96,7 @@ def build_item_embeddings(genome: DataFrame, out: str, k: int = EMBEDDING_K) ->
 
 
 def item_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """45-dimensional movie embeddings, written with their model."""
     out = workspace.new_folder(spark, "item-embeddings")
     return build_item_embeddings(tables.genome_scores(spark, folder), out)
 

@@ -74,12 +74,14 @@ def ranking_stage(ratings: DataFrame, genome_scores: DataFrame, out: str) -> dic
 
 
 def rerank_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranker scores for every ALS candidate of every user."""
     out = workspace.new_folder(spark, "ranking")
     stage = ranking_stage(tables.ratings(spark, folder), tables.genome_scores(spark, folder), out)
     return stage["scores"]
 
 
 def rerank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The final reranked top 10 per user."""
     out = workspace.new_folder(spark, "ranking")
     stage = ranking_stage(tables.ratings(spark, folder), tables.genome_scores(spark, folder), out)
     return stage["top10"]

@@ -65,11 +65,13 @@ def als_explicit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 100 unseen, ranked ALS candidates per user."""
     fit = fit_retrieval(tables.ratings(spark, folder))
     return A.als_candidates(fit.model, fit.index, fit.train, K)
 
 
 def als_candidates_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly 100 unseen, ranked ALS candidates per user where the catalog allows."""
     fit = fit_retrieval(tables.ratings(spark, folder))
     return A.als_candidates_backfill(fit.model, fit.index, fit.train, K)
 

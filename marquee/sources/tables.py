@@ -28,8 +28,10 @@ def genome_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie catalog: movie_id, title, genres."""
     return read_table(spark, folder, "movies")
 
 
 def genome_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The tag vocabulary: tag_id, tag."""
     return read_table(spark, folder, "genome_tags")

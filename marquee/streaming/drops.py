@@ -42,12 +42,14 @@ def _start(df: DataFrame, mode: str, out: str, checkpoint: str):
 
 def run_quarantine(spark: SparkSession, landing: str, out: str, checkpoint: str,
                    files_per_batch: int = 1) -> None:
+    """Append the rejected lines of newly landed deliveries to the quarantine."""
     rejected = D.quarantine(_parsed_stream(spark, landing, files_per_batch))
     run_to_end(_start(rejected, "append", out, checkpoint))
 
 
 def run_clean(spark: SparkSession, landing: str, out: str, checkpoint: str,
               files_per_batch: int = 1) -> None:
+    """Append valid ratings never seen before; uniqueness is kept in the state store."""
     parsed = _parsed_stream(spark, landing, files_per_batch)
     valid = parsed.where(~F.col("skipped") & F.col("reason").isNull()).select(USER, ITEM, RATING, TIME)
     run_to_end(_start(valid.dropDuplicates([USER, ITEM, RATING, TIME]), "append", out, checkpoint))
@@ -60,12 +62,14 @@ def run_ingest(spark: SparkSession, landing: str, out: str, files_per_batch: int
 
 
 def clean_table(spark: SparkSession, out: str) -> DataFrame:
+    """Every clean rating appended so far."""
     rows = read_batches(spark, f"{out}/clean",
                         f"{USER} bigint, {ITEM} bigint, {RATING} float, {TIME} timestamp")
     return rows.select(USER, ITEM, RATING, TIME).to(RATINGS_SCHEMA)
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
+    """Every rejected line appended so far."""
     return read_batches(
         spark, f"{out}/quarantine",
         "file_name string, received_at timestamp, line_no int, line string, reason string",

@@ -39,6 +39,7 @@ def run_activity(spark: SparkSession, landing: str, out: str, checkpoint: str, k
 
 
 def current_activity(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The current count per key from the latest batch that changed it."""
     return read_current(spark, out, f"{key} bigint, n bigint", [key])
 
 
@@ -54,6 +55,7 @@ def run_latest(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
 
 def current_latest(spark: SparkSession, out: str) -> DataFrame:
+    """The current rating per (user, movie) kept by the stream."""
     state = read_current(
         spark, out,
         f"{USER} bigint, {ITEM} bigint, _best struct<_has_time:boolean,_time:timestamp,"
