@@ -12,7 +12,7 @@ from marquee.operators import features as Fe
 from marquee.operators import metrics as M
 from marquee.operators import split as S
 
-# Each entry is (user, movie, rating, day of month).
+# Made-up ratings for the test; each entry is (user, movie, rating, day of month).
 RATINGS = [
     (1, 10, 5.0, 1), (1, 20, 3.0, 2), (1, 30, 4.0, 3), (1, 40, 2.0, 4), (1, 50, 1.0, 5),
     (1, 60, 4.5, 6),
