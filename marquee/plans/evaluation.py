@@ -76,8 +76,15 @@ def flatten_recommendations(nested: DataFrame) -> DataFrame:
     return C.flatten_recommendations(nested, "recommendations")
 
 
+def written_split(spark: SparkSession, folder: str):
+    """(train, test) read back from one written split, for jobs that use them
+    several times (scalar subqueries are planned apart and would recompute it)."""
+    flagged = write_split(tables.ratings(spark, folder))
+    return S.train_part(flagged), S.test_part(flagged)
+
+
 def _ranked_and_relevant(spark: SparkSession, folder: str):
-    train, test = _split(spark, folder)
+    train, test = written_split(spark, folder)
     return ranked_popular(train), S.relevant_holdout(test), test
 
 

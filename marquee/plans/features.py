@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import workspace
 from marquee.operators import features as Fe
-from marquee.plans.evaluation import split_train, write_split
+from marquee.plans.evaluation import write_split, written_split
 from marquee.operators import split as S
 from marquee.sources import tables
 
@@ -16,6 +16,11 @@ C_PRIOR = 50.0
 REG = 10.0
 
 
+def split_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rows read back from a written split: every feature reads train many times."""
+    return written_split(spark, folder)[0]
+
+
 def global_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the non-null train ratings."""
     return Fe.global_mean(split_train(spark, folder))
