@@ -112,3 +112,22 @@ def test_golden_centring_and_pca(spark):
     var = G.variance_table(spark, comps)
     ks = {r["threshold"]: r["k"] for r in G.choose_k(var, (0.7, 0.9)).collect()}
     assert ks == {0.7: 1, 0.9: 2}
+
+
+def test_pca_project_matches_numpy(spark, sf001, expected):
+    movies, x = expected
+    std = x.std(axis=0, ddof=1)
+    z = np.where(std > 0, (x - x.mean(axis=0)) / np.where(std > 0, std, 1), 0)
+    shares, comps = _numpy_pca(z, 45)
+    got_movies, proj = _as_matrix(plans.pca_project(spark, sf001), "pca")
+    assert got_movies == movies and proj.shape[1] == 45
+    want = z @ comps
+    gaps = np.abs(np.diff(shares[:46]))
+    checked = 0
+    for j in range(min(45, len(movies) - 1)):
+        if shares[j] > 1e-9 and gaps[j] > 1e-6 and (j == 0 or gaps[j - 1] > 1e-6):
+            assert np.allclose(proj[:, j], want[:, j], atol=1e-6), j
+            checked += 1
+    assert checked > 10
+    # Components beyond the number of movies carry no variance: coordinates 0.
+    assert np.allclose(proj[:, len(movies):], 0.0)
