@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.columns import ITEM, RATING, TIME, USER
 from marquee.functions.binning import equal_width_histogram
-from marquee.functions.ordering import exact_quantiles
+from marquee.functions.ordering import exact_quantiles, value_positions
 from marquee.functions.scalars import row_value
 
 SUMMARY_COLUMNS = (USER, ITEM, RATING)
@@ -269,3 +269,32 @@ def null_counts(genome: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("relevance").isNotNull(), F.col(ITEM))).alias("_have")
     )
     return per_tag.select("tag_id", (movies - F.col("_have")).cast("bigint").alias("null_cells"))
+
+
+def user_concentration(ratings: DataFrame, fractions: Sequence[float] = (0.001, 0.01, 0.1)) -> DataFrame:
+    """Share of all rating-log rows held by the most active users.
+
+    For each fraction f, the top ceil(f * users) users by row count (ties do not
+    change the sum) and the share of rows they hold. Users are ranked through
+    distributed positions of their counts, never sorted in one task.
+    """
+    per_user = ratings.groupBy(USER).agg(F.count(F.lit(1)).alias("n"))
+    # Positions of -n give, per distinct count, how many users have a larger one.
+    pos = value_positions(per_user.select((-F.col("n")).alias("_neg")), "_neg")
+    totals = row_value(per_user.agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("rows")))
+    parts = []
+    for f in fractions:
+        top = F.ceil(totals["users"] * F.lit(float(f)))
+        taken = F.greatest(F.lit(0), F.least(F.col("_n"), top - F.col("_before")))
+        parts.append(
+            pos.agg(F.sum(taken * (-F.col("_neg"))).alias("rows_in_top")).select(
+                F.lit(float(f)).alias("fraction"),
+                top.cast("bigint").alias("users_in_top"),
+                F.coalesce(F.col("rows_in_top"), F.lit(0)).cast("bigint").alias("rows_in_top"),
+                (F.col("rows_in_top") / totals["rows"]).alias("share"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -94,3 +94,8 @@ def pivot_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     with the count aggregate, one column per distinct rating value."""
     ratings = tables.ratings(spark, folder).where("movie_id IS NOT NULL AND rating IS NOT NULL")
     return pivot_table(ratings, "movie_id", "rating", "user_id", "count")
+
+
+def user_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the rating log held by the most active 0.1 %, 1 % and 10 % of users."""
+    return P.user_concentration(tables.ratings(spark, folder))

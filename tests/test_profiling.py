@@ -9,7 +9,7 @@ from marquee.plans import profiles
 from marquee.reference_sql import reference_sql
 from tests.oracle import assert_same, duck
 
-EXACT = ["null_patterns", "column_summary", "matrix_density", "user_activity", "item_activity",
+EXACT = ["user_concentration", "null_patterns", "column_summary", "matrix_density", "user_activity", "item_activity",
          "activity_summary", "activity_histogram", "tail_histogram", "long_tail_share",
          "low_activity", "profile_report", "genome_completeness", "null_counts"]
 
