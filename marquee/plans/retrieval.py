@@ -84,6 +84,14 @@ def entry_top10_unseen(spark: SparkSession, folder: str, settings: dict | None =
     return ranked.where(F.col("rank") <= 10)
 
 
+def candidate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog and long-tail coverage of the final ALS top 10 per user."""
+    ratings = tables.ratings(spark, folder)
+    fit = fit_retrieval(ratings)
+    top = A.als_candidates(fit.model, fit.index, fit.train, K).where(F.col("rank") <= 10)
+    return M.catalog_coverage(top, tables.movies(spark, folder), fit.train)
+
+
 def als_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the fitted model, load it back and score every user's top 100 with both.
 

@@ -132,3 +132,15 @@ def test_histogram_edges(spark):
     assert [got[("a", b)] for b in (1, 2, 3, 4)] == [(1, 3, 3), (3, 5, 1), (5, 7, 1), (7, 9, 2)]
     assert [got[("b", b)][2] for b in (1, 2, 3, 4)] == [0, 0, 2, 0]
     assert got[("b", 1)][0] == 2.5 and got[("b", 4)][1] == 3.5
+
+
+def test_catalog_coverage(spark):
+    # Made-up catalog of five movies; movie 5 is unrated, movie 1 is popular.
+    catalog = spark.createDataFrame([(m,) for m in range(1, 6)], "movie_id long")
+    ratings = spark.createDataFrame([(u, 1, 4.0) for u in range(12)] + [(1, 2, 3.0), (2, 3, None)],
+                                    "user_id long, movie_id long, rating double")
+    top = spark.createDataFrame([(1, 1), (2, 1), (2, 5), (3, 9)], "user_id long, movie_id long")
+    row = M.catalog_coverage(top, catalog, ratings).first()
+    assert (row["movies_recommended"], row["catalog_movies"]) == (2, 5)
+    assert (row["tail_recommended"], row["tail_movies"]) == (1, 4)
+    assert close(row["coverage"], 0.4) and close(row["tail_coverage"], 0.25)
