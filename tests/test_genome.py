@@ -7,7 +7,8 @@ import pytest
 
 from marquee.operators import genome as G
 from marquee.plans import genome as plans
-from tests.oracle import duck
+from marquee.reference_sql import reference_sql
+from tests.oracle import assert_same, duck
 
 
 def _numpy_vectors(folder):
@@ -131,3 +132,9 @@ def test_pca_project_matches_numpy(spark, sf001, expected):
     assert checked > 10
     # Components beyond the number of movies carry no variance: coordinates 0.
     assert np.allclose(proj[:, len(movies):], 0.0)
+
+
+@pytest.mark.parametrize("name", ["assemble_vectors", "center_vectors", "standardize_vectors",
+                                  "normalize_l2", "normalize_l1"])
+def test_vectors_match_reference_sql(spark, sf001, name):
+    assert_same(getattr(plans, name)(spark, sf001), sf001, reference_sql(name))
