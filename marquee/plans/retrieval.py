@@ -17,6 +17,7 @@ from marquee import workspace
 from marquee.operators import als as A
 from marquee.operators import metrics as M
 from marquee.operators import split as S
+from marquee.operators.latest import latest_ratings
 from marquee.plans.evaluation import ranked_popular, write_split
 from marquee.sources import tables
 
@@ -84,6 +85,33 @@ def entry_top10_unseen(spark: SparkSession, folder: str, settings: dict | None =
     return ranked.where(F.col("rank") <= 10)
 
 
+def als_fit_on_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Implicit ALS fitted on every train row and on the latest train row per
+    (user, movie), each scored on the same relevant hold-out.
+
+    One row per input ('all_rows', 'latest_per_pair') with the number of fitted
+    rows and the ranking metrics at 100. The latest-per-pair fit bounds each
+    user's rows by the catalog, so no solve depends on one heavy account's
+    repeats; this table shows what that costs in ranking quality.
+    """
+    ratings = tables.ratings(spark, folder)
+    flagged = write_split(ratings)
+    train, test = S.train_part(flagged), S.test_part(flagged)
+    relevant = S.relevant_holdout(test)
+    index = A.id_index(ratings, workspace.new_folder(spark, "id-index"))
+    rows = None
+    for label, fit_rows in (("all_rows", train), ("latest_per_pair", latest_ratings(train))):
+        indexed = workspace.materialize(A.to_indexed(fit_rows, index), f"indexed-{label}")
+        model = A.fit_als(indexed)
+        cands = workspace.materialize(A.als_candidates(model, index, train, K), f"cands-{label}")
+        row = M.ranking_metrics(cands, relevant, K).select(
+            F.lit(label).alias("input"), F.lit(indexed.count()).alias("fitted_rows"), "*"
+        )
+        row = workspace.materialize(row, f"metrics-{label}")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 def candidate_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog and long-tail coverage of the final ALS top 10 per user."""
     ratings = tables.ratings(spark, folder)
