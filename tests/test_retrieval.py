@@ -96,3 +96,16 @@ def test_implicit_user_factors_solve_normal_equations(fitted):
         x = users[u]
         worst = max(worst, np.linalg.norm(lhs @ x - rhs) / np.linalg.norm(rhs))
     assert worst < 1e-4, worst
+
+
+def test_fit_on_latest_uses_fewer_rows(spark, sf0001):
+    rows = {r["input"]: r for r in retrieval.als_fit_on_latest(spark, sf0001).collect()}
+    assert set(rows) == {"all_rows", "latest_per_pair"}
+    assert rows["latest_per_pair"]["fitted_rows"] <= rows["all_rows"]["fitted_rows"]
+    assert rows["all_rows"]["users"] == rows["latest_per_pair"]["users"] > 0
+
+
+def test_coverage_counts_catalog(spark, sf0001):
+    row = retrieval.candidate_coverage(spark, sf0001).first()
+    assert 0 < row["movies_recommended"] <= row["catalog_movies"]
+    assert 0 < row["coverage"] <= 1
