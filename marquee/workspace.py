@@ -11,6 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders handed out by new_folder in this process, so cleanup removes only
+# what this run made.
+_MADE: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
@@ -26,7 +30,30 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared folder (not created yet)."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.append(path)
+    return path
+
+
+def cleanup(spark: SparkSession, paths: list[str] | None = None) -> int:
+    """Delete folders this process made with :func:`new_folder` (all of them, or
+    those of ``paths`` among them); returns how many existed.
+
+    Call it once the results that read those folders have been consumed. Only
+    folders recorded in this run are touched, through the cluster's file system.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    chosen = [p for p in _MADE if paths is None or p in paths]
+    removed = 0
+    for name in chosen:
+        _MADE.remove(name)
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
