@@ -47,12 +47,12 @@ def validation_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def popular_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most-rated train movies offered to every train user."""
-    return C.popular_candidates(split_train(spark, folder), 100)
+    return C.popular_candidates(written_split(spark, folder)[0], 100)
 
 
 def exclude_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Popularity candidates minus the pairs each user already rated in train."""
-    train = split_train(spark, folder)
+    train = written_split(spark, folder)[0]
     return C.exclude_seen(C.popular_candidates(train, 100), train)
 
 
@@ -63,7 +63,7 @@ def ranked_popular(train: DataFrame, k: int = 100) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Unseen popularity candidates ranked by score, then movie id."""
-    return ranked_popular(split_train(spark, folder))
+    return ranked_popular(written_split(spark, folder)[0])
 
 
 def top_n(spark: SparkSession, folder: str) -> DataFrame:
