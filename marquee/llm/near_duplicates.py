@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee import workspace
@@ -34,7 +34,7 @@ from marquee.llm.wordhash import hash_words, mix, shingle_sets
 
 CHUNKS, WIDTH = 8, 6
 MAX_DISTANCE = 2 * CHUNKS - 1
-BLOCK_ROWS, BLOCK_SHINGLES = 256, 2_000_000
+BLOCK_ROWS, KEY_BLOCK_ROWS, BLOCK_SHINGLES = 256, 2048, 2_000_000
 
 _MULTIPLIERS = mix(np.arange(1, CHUNKS * WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -171,8 +171,9 @@ def _exact_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return groups.join(sets, "rep").groupBy("block").applyInArrow(compare, "a long, b long")
 
 
-def _blocks_needed(rows: str, shingles: str):
-    return F.ceil(F.greatest(F.col(rows) / BLOCK_ROWS, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+def _blocks_needed(most: int) -> Column:
+    """Parts of a group, by its rows and the total of its shingles."""
+    return F.ceil(F.greatest(F.col("rows") / most, F.col("total") / BLOCK_SHINGLES)).cast("int")
 
 
 def _star_groups(members: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def _star_groups(members: DataFrame) -> DataFrame:
     pairs = members.where("rep <> center").groupBy("center", "rep").agg(F.first("n_shingles").alias("n"))
     sizes = pairs.groupBy("center").agg(F.count("*").alias("rows"), F.sum("n").alias("total"))
     dealt = pairs.join(sizes, "center").select(
-        "center", "rep", F.pmod(F.xxhash64("rep"), _blocks_needed("rows", "total")).alias("part")
+        "center", "rep", F.pmod(F.xxhash64("rep"), _blocks_needed(BLOCK_ROWS)).alias("part")
     )
     block = F.xxhash64("center", "part").alias("block")
     return dealt.select(block, "rep").unionByName(
@@ -208,7 +209,7 @@ def _open_groups(members: DataFrame, found: DataFrame, reps: DataFrame) -> DataF
             F.sum("n_shingles").alias("total"),
         )
         .where("low <> high")
-        .select("key", _blocks_needed("rows", "total").alias("parts"))
+        .select("key", _blocks_needed(KEY_BLOCK_ROWS).alias("parts"))
     )
     part = F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int")
     paired = (
