@@ -14,6 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from marquee import workspace
 from marquee.plans import (
     content,
     evaluation,
@@ -52,6 +53,7 @@ def main(argv: list[str]) -> int:
     if len(argv) == 4 and argv[0] == "run" and argv[1] in available:
         spark = SparkSession.builder.appName(f"marquee-{argv[1]}").getOrCreate()
         available[argv[1]](spark, argv[2]).write.mode("overwrite").parquet(argv[3])
+        workspace.cleanup(spark)
         return 0
     print(__doc__, file=sys.stderr)
     return 2

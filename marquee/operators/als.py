@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from marquee.columns import ITEM, RATING, SCORE, USER
 from marquee.functions.ordering import dense_index
 from marquee.operators.candidates import exclude_seen, rank_candidates
+from marquee.workspace import materialize, path_exists
 
 # The retrieval settings chosen for the rating log: implicit feedback with
 # confidence 1 + alpha * r, rank 50, 10 iterations, regParam 0.2, seed 2026.
@@ -65,15 +65,14 @@ def id_index(ratings: DataFrame, path: str) -> DataFrame:
     """The persisted index at ``path``: read it, append ids it lacks, and return it.
 
     The first run writes the whole index; later runs only append, so an id keeps
-    its idx for good.
+    its idx for good. An index folder that has lost its files raises an error, as
+    new numbers would not fit the models saved with the old ones.
     """
     spark = ratings.sparkSession
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        build_id_index(ratings).write.mode("overwrite").parquet(path)
+    if not path_exists(spark, path):
+        build_id_index(ratings).write.parquet(path)
         return spark.read.parquet(path)
-    extension = extend_id_index(existing, ratings)
+    extension = extend_id_index(spark.read.parquet(path), ratings)
     extension.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -98,8 +97,13 @@ def to_indexed(ratings: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def fit_als(indexed: DataFrame, **settings) -> ALSModel:
-    """Fit ALS on indexed ratings; ``settings`` override IMPLICIT_SETTINGS."""
-    params = {**IMPLICIT_SETTINGS, **settings}
+    """Fit ALS on indexed ratings; ``settings`` override IMPLICIT_SETTINGS.
+
+    Users and movies are dealt into as many blocks as the session runs tasks at
+    once, ten at least; ``numUserBlocks`` and ``numItemBlocks`` override that.
+    """
+    blocks = max(10, indexed.sparkSession.sparkContext.defaultParallelism)
+    params = {"numUserBlocks": blocks, "numItemBlocks": blocks, **IMPLICIT_SETTINGS, **settings}
     als = ALS(userCol=USER_IDX, itemCol=ITEM_IDX, ratingCol=RATING, **params)
     return als.fit(indexed)
 
@@ -152,21 +156,19 @@ def als_candidates_backfill(model: ALSModel, index: DataFrame, train: DataFrame,
         .select(USER_IDX, "_s")
     )
     users = model.userFactors.select(F.col("id").alias(USER_IDX)).join(seen, USER_IDX, "left")
-    banded = users.select(
-        USER_IDX,
-        F.ceil(F.log2(F.greatest(F.coalesce(F.col("_s"), F.lit(1)), F.lit(1)))).cast("int").alias("_band"),
-    )
+    band = F.ceil(F.log2(F.greatest(F.coalesce(F.col("_s"), F.lit(1)), F.lit(1)))).cast("int")
+    banded = materialize(users.select(USER_IDX, band.alias("_band")), "user-bands")
     bands = sorted(r["_band"] for r in banded.select("_band").distinct().collect())
     parts = []
     for b in bands:
         size = min(n_items, k + 2 ** b)
         subset = banded.where(F.col("_band") == b).select(USER_IDX)
-        parts.append(_flatten(model.recommendForUserSubset(subset, size), index))
+        parts.append(model.recommendForUserSubset(subset, size))
     if not parts:
         return rank_candidates(spark.createDataFrame([], f"{USER} bigint, {ITEM} bigint, {SCORE} double"))
     recs = parts[0]
     for p in parts[1:]:
         recs = recs.unionByName(p)
-    ranked = rank_candidates(exclude_seen(recs, train))
+    ranked = rank_candidates(exclude_seen(_flatten(recs, index), train))
     return ranked.where(F.col("rank") <= k)
 

@@ -104,15 +104,35 @@ def center_vectors(vectors: DataFrame, input_col: str = "features",
     return _scale(vectors, input_col, output_col, True, False)
 
 
-def _norm(x: Column, p: int) -> Column:
+def _norm(x: Column, p: float) -> Column:
+    if not p >= 1:
+        raise ValueError(f"p must be 1 or more, not {p}")
+    if p == float("inf"):
+        return F.aggregate(x, F.lit(0.0), lambda acc, v: F.greatest(acc, F.abs(v)))
     if p == 1:
         return F.aggregate(x, F.lit(0.0), lambda acc, v: acc + F.abs(v))
+    if p != 2:
+        return F.pow(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + F.pow(F.abs(v), F.lit(float(p)))), F.lit(1 / p))
     return F.sqrt(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v))
 
 
-def normalize_vectors(vectors: DataFrame, p: int = 2, input_col: str = "features",
+def _divided(x: Column, by: Column) -> Column:
+    return F.transform(x, lambda v: v / by)
+
+
+def normalize_columns(vectors: DataFrame, norms: dict[str, float], input_col: str = "features") -> DataFrame:
+    """movie_id and, for each entry of ``norms``, a column with x divided by that p-norm."""
+    sized = vectors.select(ITEM, input_col, *[_norm(F.col(input_col), p).alias(f"_{c}") for c, p in norms.items()])
+    lengths = {c: F.nullif(F.col(f"_{c}"), F.lit(0.0)) for c in norms}
+    scaled = [_divided(F.col(input_col), n) for n in lengths.values()]
+    return sized.select(
+        ITEM, *[F.when(F.col(f"_{c}") > 0, x).otherwise(F.col(input_col)).alias(c) for c, x in zip(norms, scaled, strict=True)]
+    )
+
+
+def normalize_vectors(vectors: DataFrame, p: float = 2, input_col: str = "features",
                       output_col: str = "normed") -> DataFrame:
-    """x divided by its p-norm (p = 1 or 2); a zero vector stays zero.
+    """x divided by its p-norm (p from 1 to infinity); a zero vector stays zero.
 
     The norm is computed once per row in its own projection, then each element
     is divided by it.

@@ -16,50 +16,50 @@ C_PRIOR = 50.0
 REG = 10.0
 
 
-def split_train(spark: SparkSession, folder: str) -> DataFrame:
+def _train(spark: SparkSession, folder: str) -> DataFrame:
     """Train rows read back from a written split: every feature reads train many times."""
     return written_split(spark, folder)[0]
 
 
 def global_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the non-null train ratings."""
-    return Fe.global_mean(split_train(spark, folder))
+    return Fe.global_mean(_train(spark, folder))
 
 
 def global_std(spark: SparkSession, folder: str) -> DataFrame:
     """Sample deviation of the non-null train ratings."""
-    return Fe.global_std(split_train(spark, folder))
+    return Fe.global_std(_train(spark, folder))
 
 
 def user_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-user train statistics with the deviation shrunk toward the global one."""
-    return Fe.user_features(split_train(spark, folder), K_SHRINKAGE)
+    return Fe.user_features(_train(spark, folder), K_SHRINKAGE)
 
 
 def item_features(spark: SparkSession, folder: str) -> DataFrame:
     """Per-movie train statistics with the Bayesian mean."""
-    return Fe.item_features(split_train(spark, folder), C_PRIOR)
+    return Fe.item_features(_train(spark, folder), C_PRIOR)
 
 
 def item_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Regularised movie bias on train."""
-    return Fe.item_bias(split_train(spark, folder), REG)
+    return Fe.item_bias(_train(spark, folder), REG)
 
 
 def user_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Regularised user bias on train after removing movie biases."""
-    train = split_train(spark, folder)
+    train = _train(spark, folder)
     return Fe.user_bias(train, Fe.item_bias(train, REG), REG)
 
 
 def expected_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline expected rating of every train row with a movie."""
-    return Fe.bias_tables(split_train(spark, folder), K_SHRINKAGE, C_PRIOR, REG)["expected_rating"]
+    return Fe.bias_tables(_train(spark, folder), K_SHRINKAGE, C_PRIOR, REG)["expected_rating"]
 
 
 def residual_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Signed residual weight of every train row with both biases."""
-    return Fe.bias_tables(split_train(spark, folder), K_SHRINKAGE, C_PRIOR, REG)["residual_weights"]
+    return Fe.bias_tables(_train(spark, folder), K_SHRINKAGE, C_PRIOR, REG)["residual_weights"]
 
 
 def write_feature_tables(train: DataFrame, out: str) -> dict[str, DataFrame]:

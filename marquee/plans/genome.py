@@ -39,6 +39,11 @@ def normalize_l1(spark: SparkSession, folder: str) -> DataFrame:
     return G.normalize_vectors(assemble_vectors(spark, folder), 1)
 
 
+def normalize_p(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag vectors at unit length under the 3-norm and under the largest-entry norm."""
+    return G.normalize_columns(assemble_vectors(spark, folder), {"normed_3": 3, "normed_max": float("inf")})
+
+
 def _centered(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.materialize(center_vectors(spark, folder), "centered-vectors")
 

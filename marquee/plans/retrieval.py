@@ -78,11 +78,10 @@ def als_candidates_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entry_top10_unseen(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
-    """Which ten unseen movies each user should be offered: split, fit, retrieve,
-    keep ranks 1 to 10."""
+    """Which ten unseen movies each user should be offered: split, fit, and retrieve
+    ten beyond those seen, so that heavy users get theirs too."""
     fit = fit_retrieval(tables.ratings(spark, folder), settings)
-    ranked = A.als_candidates(fit.model, fit.index, fit.train, K)
-    return ranked.where(F.col("rank") <= 10)
+    return A.als_candidates_backfill(fit.model, fit.index, fit.train, 10)
 
 
 def als_fit_on_latest(spark: SparkSession, folder: str) -> DataFrame:

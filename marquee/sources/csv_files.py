@@ -10,8 +10,6 @@ fields become null; epoch seconds and the ``T`` form are not accepted here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,26 +75,10 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def narrow_ids(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast each integer column to 32 bits when every value fits, else keep 64 bits.
-
-    One aggregate reads the ranges; no value is changed by the cast.
-    """
-    if not columns:
-        return df
-    bounds = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in columns],
-                    *[F.max(c).alias(f"_hi_{c}") for c in columns]).first()
-    out = df
-    for c in columns:
-        lo, hi = bounds[f"_lo_{c}"], bounds[f"_hi_{c}"]
-        if lo is not None and lo >= -(2**31) and hi <= 2**31 - 1:
-            out = out.withColumn(c, F.col(c).cast("int"))
-    return out
-
-
-def explore_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+def explore_ratings_csv(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """The exploration load of rating files: infer column types, then parse the
-    timestamp column and narrow the ids to 32 bits where they fit."""
+    timestamp column and give both ids the type asked for (``int`` halves their
+    size; an id that does not fit raises an error)."""
     inferred = read_inferred_csv(spark, path)
     cols = inferred.columns[:4]
     typed = inferred.select(
@@ -111,4 +93,4 @@ def explore_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
             F.col(cols[3]).cast("string").try_cast("timestamp"),
         ).alias(TIME),
     )
-    return narrow_ids(typed, [USER, ITEM])
+    return typed.withColumns({c: F.col(c).cast(id_type) for c in (USER, ITEM)})

@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from marquee.workspace import path_exists
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -22,11 +23,13 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every row written by :func:`batch_writer` with its ``batch_id``; empty if none yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """Every row written by :func:`batch_writer` with its ``batch_id``; empty if none yet.
+
+    Only a missing folder counts as none: one that has lost its files raises an error.
+    """
+    if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id int")
+    return spark.read.parquet(path)
 
 
 def read_current(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
