@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marquee.columns import ITEM, RATING, SCORE, USER
 from marquee.functions.ordering import dense_index
 from marquee.operators.candidates import exclude_seen, rank_candidates
-from marquee.workspace import materialize, path_exists
+from marquee.workspace import materialize, path_exists, write_whole
 
 # The retrieval settings chosen for the rating log: implicit feedback with
 # confidence 1 + alpha * r, rank 50, 10 iterations, regParam 0.2, seed 2026.
@@ -50,10 +50,13 @@ def build_id_index(ratings: DataFrame) -> DataFrame:
     return dense_index(_ids(ratings), "id", ["kind"])
 
 
+def _missing_ids(index: DataFrame, ratings: DataFrame) -> DataFrame:
+    return _ids(ratings).join(index.select("kind", "id"), ["kind", "id"], "left_anti")
+
+
 def extend_id_index(index: DataFrame, ratings: DataFrame) -> DataFrame:
     """Rows to append to ``index`` for ids it lacks, numbered after its largest idx."""
-    new_ids = _ids(ratings).join(index.select("kind", "id"), ["kind", "id"], "left_anti")
-    fresh = dense_index(new_ids, "id", ["kind"])
+    fresh = dense_index(_missing_ids(index, ratings), "id", ["kind"])
     # One row per kind ('user', 'movie').
     tops = index.groupBy("kind").agg((F.max("idx") + 1).alias("_base"))
     return fresh.join(F.broadcast(tops), "kind", "left").select(
@@ -70,10 +73,12 @@ def id_index(ratings: DataFrame, path: str) -> DataFrame:
     """
     spark = ratings.sparkSession
     if not path_exists(spark, path):
-        build_id_index(ratings).write.parquet(path)
+        write_whole(build_id_index(ratings), path)
         return spark.read.parquet(path)
-    extension = extend_id_index(spark.read.parquet(path), ratings)
-    extension.write.mode("append").parquet(path)
+    index = spark.read.parquet(path)
+    if _missing_ids(index, ratings).isEmpty():
+        return index
+    extend_id_index(index, ratings).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -298,3 +298,23 @@ def user_concentration(ratings: DataFrame, fractions: Sequence[float] = (0.001,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def monthly_activity(ratings: DataFrame) -> DataFrame:
+    """Per UTC month with a dated row: ratings, active and new users and movies, mean rating.
+
+    A user or movie is new in the month of its first dated row. Every id is
+    reduced to the set of its months first, so only those are counted.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(TIME) / 86400).cast("int"))
+    dated = ratings.where(F.col(TIME).isNotNull()).withColumn("month", F.trunc(day, "month"))
+    out = dated.groupBy("month").agg(F.count(F.lit(1)).alias("ratings"), F.avg(RATING).alias("mean_rating"))
+    for key, name in ((USER, "users"), (ITEM, "movies")):
+        months = dated.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("month").alias("_months"))
+        active = months.select(F.explode("_months").alias("month"), F.array_min("_months").alias("_first"))
+        counts = active.groupBy("month").agg(
+            F.count(F.lit(1)).alias(name), F.count_if(F.col("month") == F.col("_first")).alias(f"new_{name}")
+        )
+        out = out.join(counts, "month", "left")
+    counted = [F.coalesce(c, F.lit(0)).alias(c) for c in ("users", "movies", "new_users", "new_movies")]
+    return out.select("month", "ratings", *counted, "mean_rating")

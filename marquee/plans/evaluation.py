@@ -7,13 +7,15 @@ model, so its results are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import workspace
 from marquee.operators import candidates as C
 from marquee.operators import metrics as M
 from marquee.operators import split as S
 from marquee.sources import tables
+from marquee.sources.csv_files import NO_GENRES, genre_list
 
 
 def _split(spark: SparkSession, folder: str, threshold: float = 0.8):
@@ -136,37 +138,54 @@ def write_split(ratings: DataFrame, threshold: float = 0.8) -> DataFrame:
     return workspace.materialize(S.flag_split(ratings, threshold), "split")
 
 
-def popularity_baseline_eval(spark: SparkSession, folder: str) -> DataFrame:
-    """The most-rated-movies baseline, end to end on the chronological hold-out.
+def _contents(df: DataFrame) -> list[Column]:
+    """Row count and an order-free digest of the rows."""
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    return [F.count(F.lit(1)).alias("rows"), digest.alias("digest")]
+
 
-    The split is written once and read for every use; train, the relevant
-    hold-out and the ranked candidates are written as Parquet for later stages.
+def write_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, replacing what is there, and return it read back.
+
+    Raises RuntimeError if the rows read back are not those written.
     """
-    flagged = write_split(tables.ratings(spark, folder))
+    written = Observation()
+    df.observe(written, *_contents(df)).write.mode("overwrite").parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    if back.agg(*_contents(back)).first().asDict() != written.get:
+        raise RuntimeError(f"{path} does not hold the rows written to it")
+    return back
+
+
+def write_stage_tables(ratings: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write what later stages need (train, relevant_test and the ranked popularity
+    candidates) as Parquet folders under ``out``; each is returned read back."""
+    flagged = write_split(ratings)
     train, test = S.train_part(flagged), S.test_part(flagged)
-    out = workspace.new_folder(spark, "popularity-baseline")
-    train.write.mode("overwrite").parquet(f"{out}/train")
-    S.relevant_holdout(test).write.mode("overwrite").parquet(f"{out}/relevant_test")
-    ranked_popular(train).write.mode("overwrite").parquet(f"{out}/candidates")
-    ranked = spark.read.parquet(f"{out}/candidates")
-    relevant = spark.read.parquet(f"{out}/relevant_test")
-    return M.ranking_metrics(ranked, relevant, 100)
+    train = write_stage(train, f"{out}/train")
+    return {
+        "train": train,
+        "relevant_test": write_stage(S.relevant_holdout(test), f"{out}/relevant_test"),
+        "candidates": write_stage(ranked_popular(train), f"{out}/candidates"),
+    }
 
 
+def popularity_baseline_eval(spark: SparkSession, folder: str) -> DataFrame:
+    """The most-rated-movies baseline, end to end on the chronological hold-out."""
+    stage = write_stage_tables(tables.ratings(spark, folder), workspace.new_folder(spark, "popularity-baseline"))
+    return M.ranking_metrics(stage["candidates"], stage["relevant_test"], 100)
 
 
 def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write train, the relevant hold-out and ranked candidates as Parquet folders
-    (twice, in overwrite mode, leaving one copy) and return train read back."""
-    flagged = write_split(tables.ratings(spark, folder))
-    train, test = S.train_part(flagged), S.test_part(flagged)
-    out = workspace.new_folder(spark, "stage-tables")
-    outputs = {
-        "train": train,
-        "relevant_test": S.relevant_holdout(test),
-        "candidates": ranked_popular(train),
-    }
-    for _ in range(2):
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/train")
+    """Hand train, the relevant hold-out and the candidates to the next stage as
+    Parquet, each checked when read back; returns train."""
+    return write_stage_tables(tables.ratings(spark, folder), workspace.new_folder(spark, "stage-tables"))["train"]
+
+
+def segmented_eval(spark: SparkSession, folder: str) -> DataFrame:
+    """The popularity baseline per user category: for which tastes retrieval works and for which it fails."""
+    train, test = written_split(spark, folder)
+    genres = tables.movies(spark, folder).select("movie_id", genre_list(F.col("genres")).alias("genres"))
+    return M.metrics_by_category(
+        ranked_popular(train), S.relevant_holdout(test), M.favourite_genres(train, genres), NO_GENRES
+    )

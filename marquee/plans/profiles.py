@@ -99,3 +99,8 @@ def pivot_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 def user_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the rating log held by the most active 0.1 %, 1 % and 10 % of users."""
     return P.user_concentration(tables.ratings(spark, folder))
+
+
+def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """How the rating log develops by month: ratings, active and new users and movies."""
+    return P.monthly_activity(tables.ratings(spark, folder))

@@ -58,6 +58,7 @@ def ranking_stage(ratings: DataFrame, genome_scores: DataFrame, out: str) -> dic
     labelled = R.label_candidates(
         candidate_feature_table(fit_part, fit_ranked, emb), S.relevant_holdout(valid)
     )
+    labelled = R.with_known_taste(labelled, valid)
     labelled.write.mode("overwrite").parquet(f"{out}/training_features")
     model = R.train_ranker(spark.read.parquet(f"{out}/training_features"))
     model.write().overwrite().save(f"{out}/ranker")

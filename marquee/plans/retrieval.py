@@ -46,41 +46,49 @@ def fit_retrieval(ratings: DataFrame, settings: dict | None = None,
     return Retrieval(train, test, index, model)
 
 
+def shared_index(spark: SparkSession, folder: str) -> str:
+    """Path of the id index that every fit over the tables of ``folder`` uses."""
+    return workspace.lasting_folder(spark, "id-index", folder)
+
+
+def _fit(spark: SparkSession, folder: str, settings: dict | None = None) -> Retrieval:
+    return fit_retrieval(tables.ratings(spark, folder), settings, shared_index(spark, folder))
+
+
 def dense_id_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the 32-bit id index of users and movies once and return it read back."""
-    ratings = tables.ratings(spark, folder)
-    return A.id_index(ratings, workspace.new_folder(spark, "id-index"))
+    """The 32-bit id index of users and movies, written once and reused by every fit."""
+    return A.id_index(tables.ratings(spark, folder), shared_index(spark, folder))
 
 
 def als_implicit(spark: SparkSession, folder: str) -> DataFrame:
     """Implicit ALS with the chosen settings; the user and movie factor tables."""
-    fit = fit_retrieval(tables.ratings(spark, folder))
+    fit = _fit(spark, folder)
     return A.factor_tables(fit.model, fit.index)
 
 
 def als_explicit(spark: SparkSession, folder: str) -> DataFrame:
     """Explicit-rating ALS with non-negative factors; the factor tables."""
     settings = {"implicitPrefs": False, "nonnegative": True}
-    fit = fit_retrieval(tables.ratings(spark, folder), settings)
+    fit = _fit(spark, folder, settings)
     return A.factor_tables(fit.model, fit.index)
 
 
 def als_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100 unseen, ranked ALS candidates per user."""
-    fit = fit_retrieval(tables.ratings(spark, folder))
+    fit = _fit(spark, folder)
     return A.als_candidates(fit.model, fit.index, fit.train, K)
 
 
 def als_candidates_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly 100 unseen, ranked ALS candidates per user where the catalog allows."""
-    fit = fit_retrieval(tables.ratings(spark, folder))
+    fit = _fit(spark, folder)
     return A.als_candidates_backfill(fit.model, fit.index, fit.train, K)
 
 
 def entry_top10_unseen(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
     """Which ten unseen movies each user should be offered: split, fit, and retrieve
     ten beyond those seen, so that heavy users get theirs too."""
-    fit = fit_retrieval(tables.ratings(spark, folder), settings)
+    fit = _fit(spark, folder, settings)
     return A.als_candidates_backfill(fit.model, fit.index, fit.train, 10)
 
 
@@ -97,7 +105,7 @@ def als_fit_on_latest(spark: SparkSession, folder: str) -> DataFrame:
     flagged = write_split(ratings)
     train, test = S.train_part(flagged), S.test_part(flagged)
     relevant = S.relevant_holdout(test)
-    index = A.id_index(ratings, workspace.new_folder(spark, "id-index"))
+    index = A.id_index(ratings, shared_index(spark, folder))
     rows = None
     for label, fit_rows in (("all_rows", train), ("latest_per_pair", latest_ratings(train))):
         indexed = workspace.materialize(A.to_indexed(fit_rows, index), f"indexed-{label}")
@@ -113,8 +121,7 @@ def als_fit_on_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog and long-tail coverage of the final ALS top 10 per user."""
-    ratings = tables.ratings(spark, folder)
-    fit = fit_retrieval(ratings)
+    fit = _fit(spark, folder)
     top = A.als_candidates(fit.model, fit.index, fit.train, K).where(F.col("rank") <= 10)
     return M.catalog_coverage(top, tables.movies(spark, folder), fit.train)
 
@@ -125,7 +132,7 @@ def als_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     Returns (user_id, movie_id, saved_score, loaded_score); the two columns agree
     exactly when the round trip preserved the model.
     """
-    fit = fit_retrieval(tables.ratings(spark, folder))
+    fit = _fit(spark, folder)
     path = workspace.new_folder(spark, "als-model")
     fit.model.write().overwrite().save(path)
     loaded = ALSModel.load(path)
@@ -156,7 +163,7 @@ def als_sweep(spark: SparkSession, folder: str, grid: list[dict] | None = None)
     fit_part = sliced.where(F.col("slice") == "fit").drop("slice")
     valid = sliced.where(F.col("slice") == "validation").drop("slice")
     relevant = S.relevant_holdout(valid)
-    index = A.id_index(ratings, workspace.new_folder(spark, "id-index"))
+    index = A.id_index(ratings, shared_index(spark, folder))
     indexed = workspace.materialize(A.to_indexed(fit_part, index), "indexed-fit")
     rows = None
     for i, settings in enumerate(grid or SWEEP_GRID):
@@ -181,7 +188,7 @@ def retrieval_job(spark: SparkSession, folder: str, out: str | None = None) -> D
     top-100 unseen candidates, ranking metrics; writes train, relevant test,
     candidates and metrics under ``out`` and returns the metrics row."""
     out = out or workspace.new_folder(spark, "retrieval")
-    fit = fit_retrieval(tables.ratings(spark, folder), index_path=f"{out}/id_index")
+    fit = fit_retrieval(tables.ratings(spark, folder), index_path=shared_index(spark, folder))
     fit.train.write.mode("overwrite").parquet(f"{out}/train")
     S.relevant_holdout(fit.test).write.mode("overwrite").parquet(f"{out}/relevant_test")
     A.als_candidates(fit.model, fit.index, fit.train, K).write.mode("overwrite").parquet(

@@ -10,7 +10,9 @@ fields become null; epoch seconds and the ``T`` form are not accepted here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.columns import GENOME_SCHEMA, ITEM, RATING, TIME, USER
@@ -18,6 +20,7 @@ from marquee.sources.drops import parse_datetime_utc, parse_id, strip_field
 
 # A separator that never occurs in the text, so each line arrives as one field.
 _WHOLE_LINE = "\u0001"
+NO_GENRES = "(no genres listed)"
 
 
 def read_lines(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -65,14 +68,59 @@ def read_genome_csv(spark: SparkSession, path: str) -> DataFrame:
     ).to(GENOME_SCHEMA)
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder with a header and column types inferred from the data."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("recursiveFileLookup", True)
-        .csv(path)
-    )
+def read_inferred_csv(spark: SparkSession, path: str, types: dict[str, str] | None = None,
+                      multiline: bool = False) -> DataFrame:
+    """A CSV file or folder with a header; column types are inferred except those in ``types``.
+
+    Overridden columns are read as the type asked for, not converted from the
+    inferred one, so a text column keeps values such as 007. ``multiline`` allows
+    line breaks in quoted fields; quotes within them are doubled.
+    """
+    def reader():
+        return (
+            spark.read.option("header", True).option("recursiveFileLookup", True)
+            .option("multiLine", multiline).option("escape", '"' if multiline else "\\")
+        )
+
+    inferred = reader().option("inferSchema", True).csv(path)
+    if not types:
+        return inferred
+    columns = [f"`{name}` {types.get(name, kind)}" for name, kind in inferred.dtypes]
+    return reader().schema(", ".join(columns)).csv(path)
+
+
+def genre_list(genres: Column) -> Column:
+    """The genres of a pipe-separated text in order, each once; an empty list if there are none."""
+    parts = F.array_distinct(F.split(F.coalesce(genres, F.lit("")), r"\|"))
+    return F.filter(parts, lambda x: ~x.isin("", NO_GENRES))
+
+
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The movie catalog (movieId, title, genres) with titles as written and genres as lists."""
+    types = {"movieId": "bigint", "title": "string", "genres": "string"}
+    raw = read_inferred_csv(spark, path, types, multiline=True)
+    title = F.coalesce("title", F.lit(""))
+    return raw.select(F.col("movieId").alias(ITEM), title.alias("title"), genre_list(F.col("genres")).alias("genres"))
+
+
+def column_report(files: str, inferred: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per column of ``loaded``: the type inferred from the files, the type it has now, and its non-null values."""
+    rows = [
+        F.struct(F.lit(files).alias("files"), F.lit(name).alias("column"), F.lit(before).alias("inferred_type"),
+                 F.lit(after).alias("final_type"), F.count(name).alias("non_null"))
+        for (_, before), (name, after) in zip(inferred.dtypes, loaded.dtypes)
+    ]
+    return loaded.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def explore_files(spark: SparkSession, ratings: str, movies: str, tags: str) -> DataFrame:
+    """Load rating, catalog and tag files and report how each column was read."""
+    loads = {
+        "ratings": (read_inferred_csv(spark, ratings), explore_ratings_csv(spark, ratings)),
+        "movies": (read_inferred_csv(spark, movies, multiline=True), read_catalog_csv(spark, movies)),
+        "tags": (read_inferred_csv(spark, tags, multiline=True), read_inferred_csv(spark, tags, {"tag": "string"}, multiline=True)),
+    }
+    return reduce(DataFrame.unionByName, [column_report(name, *pair) for name, pair in loads.items()])
 
 
 def explore_ratings_csv(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from marquee.columns import ITEM, RATING, RATING_FILES_SCHEMA, RATINGS_SCHEMA, TIME, USER
 from marquee.operators import latest as L
 from marquee.sources import drops as D
-from marquee.streaming.sinks import batch_writer, read_batches, read_current, run_to_end
+from marquee.streaming.sinks import batch_limit, batch_writer, read_batches, read_current, run_to_end
 
 
-def _parsed_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+def _parsed_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
     lines = (
         spark.readStream.schema(RATING_FILES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .parquet(landing)
     )
     return D.parse_lines(lines)
@@ -41,21 +41,21 @@ def _start(df: DataFrame, mode: str, out: str, checkpoint: str):
 
 
 def run_quarantine(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                   files_per_batch: int = 1) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Append the rejected lines of newly landed deliveries to the quarantine."""
     rejected = D.quarantine(_parsed_stream(spark, landing, files_per_batch))
     run_to_end(_start(rejected, "append", out, checkpoint))
 
 
 def run_clean(spark: SparkSession, landing: str, out: str, checkpoint: str,
-              files_per_batch: int = 1) -> None:
+              files_per_batch: int | None = None) -> None:
     """Append valid ratings never seen before; uniqueness is kept in the state store."""
     parsed = _parsed_stream(spark, landing, files_per_batch)
     valid = parsed.where(~F.col("skipped") & F.col("reason").isNull()).select(USER, ITEM, RATING, TIME)
     run_to_end(_start(valid.dropDuplicates([USER, ITEM, RATING, TIME]), "append", out, checkpoint))
 
 
-def run_ingest(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> None:
+def run_ingest(spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None) -> None:
     """Quarantine and clean-table streams over ``landing``; progress under ``out/_progress``."""
     run_quarantine(spark, landing, f"{out}/quarantine", f"{out}/_progress/quarantine", files_per_batch)
     run_clean(spark, landing, f"{out}/clean", f"{out}/_progress/clean", files_per_batch)
@@ -76,7 +76,7 @@ def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
     ).drop("batch_id")
 
 
-def run_upsert(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> None:
+def run_upsert(spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None) -> None:
     """Quarantine stream plus per-pair latest drop row kept in the state store."""
     run_quarantine(spark, landing, f"{out}/quarantine", f"{out}/_progress/quarantine", files_per_batch)
     parsed = _parsed_stream(spark, landing, files_per_batch)

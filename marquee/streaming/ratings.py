@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from marquee.columns import ITEM, RATING, RATINGS_SCHEMA, USER
 from marquee.operators import latest as L
-from marquee.streaming.sinks import batch_writer, read_current, run_to_end
+from marquee.streaming.sinks import batch_limit, batch_writer, read_current, run_to_end
 
 
-def _source(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+def _source(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
     return (
         spark.readStream.schema(RATINGS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**batch_limit(files_per_batch))
         .parquet(landing)
     )
 
@@ -31,7 +31,7 @@ def _run(agg: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def run_activity(spark: SparkSession, landing: str, out: str, checkpoint: str, key: str,
-                 files_per_batch: int = 1) -> None:
+                 files_per_batch: int | None = None) -> None:
     """Count non-null ratings per ``key`` (user_id or movie_id) over everything
     that has landed; rows with a null key are ignored. Stops when caught up."""
     rows = _source(spark, landing, files_per_batch).where(F.col(key).isNotNull())
@@ -44,7 +44,7 @@ def current_activity(spark: SparkSession, out: str, key: str) -> DataFrame:
 
 
 def run_latest(spark: SparkSession, landing: str, out: str, checkpoint: str,
-               files_per_batch: int = 1) -> None:
+               files_per_batch: int | None = None) -> None:
     """Keep the latest rating per (user, movie) in the state store; a late row
     replaces the current one only when its time is later."""
     rows = _source(spark, landing, files_per_batch).where(

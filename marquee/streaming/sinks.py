@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from marquee.workspace import path_exists
 
 
+def batch_limit(files: int | None) -> dict[str, int]:
+    """Source options for micro-batches of at most ``files`` files; None takes all that have landed."""
+    return {} if files is None else {"maxFilesPerTrigger": files}
+
+
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``.
 

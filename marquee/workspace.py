@@ -7,6 +7,7 @@ and read it back. The session owns that setting; this module only reads it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def lasting_folder(spark: SparkSession, label: str, source: str) -> str:
+    """The folder under the shared folder for what follows from ``source`` alone.
+
+    Every run over the same source path gets the same folder; cleanup leaves it.
+    """
+    return f"{shared_dir(spark)}/{label}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cleanup(spark: SparkSession, paths: list[str] | None = None) -> int:
     """Delete folders this process made with :func:`new_folder` (all of them, or
     those of ``paths`` among them); returns how many existed.
@@ -62,6 +71,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder that appears under its name only once it is complete."""
+    spark = df.sparkSession
+    part = f"{path}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(part)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(part), target):
+        raise RuntimeError(f"{path} could not be created; the table is in {part}")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the table read back.
 

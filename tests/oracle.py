@@ -68,6 +68,8 @@ def _from_spark(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return calendar.timegm(v.utctimetuple()) * 1_000_000_000 + v.microsecond * 1000
+    if isinstance(v, dt.date):  # DuckDB's frames hold dates as timestamps
+        return calendar.timegm(v.timetuple()) * 1_000_000_000
     if isinstance(v, (list, tuple)):
         return tuple(_from_spark(x) for x in v)
     if isinstance(v, float):
