@@ -1,13 +1,17 @@
-"""Remove runs of lines that occurred earlier in the corpus, found by winnowing.
+"""Remove passages that occurred earlier in the corpus, found by winnowing.
 
-From every line a window grows to the right, and another to the left, until it
-holds ``min_words`` words. The least line hash of a window is its fingerprint.
-Equal runs of lines have equal windows and so equal fingerprints: a repeated run
-of at least that many words is found for certain. Windows meet their earliest
-occurrence by fingerprint and content, and all lines of later ones are removed.
-As windows grow both ways, together they reach both ends of a repeated run.
+Lines are cut into sentences, and sentences longer than ``min_words`` after words
+that their hash picks, so that equal passages are cut alike wherever they stand.
+From every such part a window grows to the right, and another to the left, until it
+holds ``min_words`` words. The least hash of a window's parts is its fingerprint.
+Equal runs of parts have equal windows and so equal fingerprints: a repeated run
+of at least that many words is found for certain. Neighbouring windows mostly share
+their fingerprint, so few rows tell which fingerprints occur twice; only windows
+with those meet their earliest occurrence by fingerprint and content, and all parts
+of later ones are removed. As windows grow both ways, together they reach both ends
+of a repeated run.
 
-Only hashes are compared; each text moves once, to meet its removed lines.
+Only hashes are compared; each text moves once, to meet its removed parts.
 """
 
 from __future__ import annotations
@@ -17,42 +21,67 @@ from pyspark.sql import functions as F
 
 from marquee import workspace
 
+_WHITE = r"' \t\n\u000b\u000c\r'"
+#: A long sentence u, cut after about every eighth word.
+_CUT = r"""transform(array(split(u, '(?<=\\S)(?=\\s)')), w -> transform(
+    array(filter(sequence(1, size(w)), i -> i = size(w) or pmod(xxhash64(trim(both {white} from w[i - 1])), 8) = 0)),
+    e -> transform(e, (to, k) -> array_join(slice(w, if(k = 0, 1, e[k - 1] + 1), to - if(k = 0, 0, e[k - 1])), ''))))[0][0]"""
+_PARTS = r"""filter(flatten(transform(split(text, '\n'), (l, line) -> transform(
+    flatten(transform(split(l, '(?<=[.!?])(?=\\s)|(?<=[。！？])'), u -> if(length(u) > 2 * {n} and regexp_count(u, '\\S+') > {n}, {cut}, array(u)))),
+    x -> struct(line, x as text)))), x -> x.text rlike '\\S')"""
+
+
+def _parts(min_words: int) -> str:
+    """The parts of a text that hold words, as structs of line and text; joined, those of a line give the line."""
+    return _PARTS.format(n=min_words, cut=_CUT.format(white=_WHITE))
+
 
 def _grown(to_left: bool) -> str:
-    """Windows from each line as structs of first line, last line, fingerprint and content hash."""
-    part = "reverse(slice(sizes, greatest(i + 2 - {n}, 1), least(i + 1, {n})))" if to_left else "slice(sizes, i + 1, {n})"
-    # How many lines it takes; 0 where the text ends before the words are reached.
+    """Windows from each part, each as one number of first and last part: Spark finds distinct numbers by hash, structs pair by pair."""
+    part = "reverse(slice(sizes, greatest(i + 2 - {most}, 1), least(i + 1, {most})))" if to_left else "slice(sizes, i + 1, {most})"
+    # How many parts it takes; 0 where the text ends before the words are reached.
     taken = (
-        f"aggregate({part}, struct(0 as lines, 0 as words),"
-        " (a, w) -> if(a.words >= {n}, a, struct(a.lines + 1 as lines, a.words + w as words)),"
-        " a -> if(a.words >= {n}, a.lines, 0))"
+        f"aggregate({part}, struct(0 as parts, 0 as words),"
+        " (a, w) -> if(a.words >= {n}, a, struct(a.parts + 1 as parts, a.words + w as words)),"
+        " a -> if(a.words >= {n}, a.parts, 0))"
     )
+    # Ten parts mostly do; only where they don't, as many as there are words wanted.
+    taken = f"coalesce(nullif({taken.replace('{most}', '10')}, 0), {taken.replace('{most}', '{n}')})"
     first, last = ("i - k + 1", "i") if to_left else ("i", "i + k - 1")
     return (
         f"transform(filter(transform(sizes, (w, i) -> struct({taken} as k, i as i)), x -> x.k > 0),"
-        f" x -> struct({first.replace('i', 'x.i').replace('k', 'x.k')} as first, {last.replace('i', 'x.i').replace('k', 'x.k')} as last))"
+        f" x -> shiftleft(cast({first.replace('i', 'x.i').replace('k', 'x.k')} as bigint), 31) | ({last.replace('i', 'x.i').replace('k', 'x.k')}))"
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """(row_key, places): the lines with text, counted from 0, that an earlier run repeats.
+def repeated_parts(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """(row_key, places): the parts, counted from 0, that repeat an earlier run.
 
     Earlier means a smaller doc_id, or a smaller place in the same text. row_key
     is a hash of doc_id and text.
     """
-    lines = _with_lines(docs).select(
+    cut = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.expr(_parts(min_words)).alias("parts"))
+    sized = cut.select(
         "row_key", "doc_id",
-        F.expr("transform(lines, x -> xxhash64(x))").alias("hashes"),
-        F.expr("transform(lines, x -> length(x) - length(replace(x, ' ', '')) + 1)").alias("sizes"),
-    )
-    grown = lines.select(
-        "row_key", "doc_id", "hashes",
-        F.explode(
-            F.array_distinct(F.concat(F.expr(_grown(False).format(n=min_words)), F.expr(_grown(True).format(n=min_words))))
-        ).alias("w"),
+        F.expr(f"transform(parts, x -> xxhash64(trim(both {_WHITE} from x.text)))").alias("hashes"),
+        F.expr(r"transform(parts, x -> regexp_count(x.text, '\\S+'))").alias("sizes"),
     )
+    grown = F.array_distinct(F.concat(*(F.expr(_grown(left).format(n=min_words)) for left in (False, True))))
+    bounds = F.transform(grown, lambda w: F.struct(
+        F.shiftright(w, 31).cast("int").alias("first"), w.bitwiseAND(F.lit(2**31 - 1)).cast("int").alias("last")
+    ))
+    texts = workspace.materialize(sized.select("row_key", "doc_id", "hashes", bounds.alias("grown")), "line-parts")
+    run = "slice(hashes, w.first + 1, w.last - w.first + 1)"
+    # The place of the least hash tells apart two equal windows of one text.
+    least = f"transform(grown, w -> cast(w.first + array_position({run}, array_min({run})) as int))"
+    marks = texts.select("row_key", F.explode(F.expr(f"transform(array_distinct({least}), at -> hashes[at - 1])")).alias("fingerprint"))
+    twice = marks.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
+    shared = marks.join(twice, "fingerprint").groupBy("row_key").agg(F.collect_set("fingerprint").alias("shared"))
+    kept = F.expr(f"filter(grown, w -> array_contains(shared, array_min({run})))")
     windows = workspace.materialize(
-        grown.select("row_key", "doc_id", "w.first", "w.last", F.expr("slice(hashes, w.first + 1, w.last - w.first + 1)").alias("run"))
+        texts.join(shared, "row_key")
+        .select("row_key", "doc_id", "hashes", F.explode(kept).alias("w"))
+        .select("row_key", "doc_id", "w.first", "w.last", F.expr(run).alias("run"))
         .select("row_key", F.struct("doc_id", "row_key", "first").alias("place"), "first", "last",
                 F.array_min("run").alias("fingerprint"), F.xxhash64("run").alias("content")),
         "line-windows",
@@ -61,38 +90,41 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     earliest = windows.groupBy(*same).agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
     later = windows.join(earliest.where("earliest < latest").drop("latest"), same).where("place > earliest")
     return (
-        later.select("row_key", F.explode(F.sequence("first", "last")).alias("line"))
+        later.select("row_key", F.explode(F.sequence("first", "last")).alias("part"))
         .groupBy("row_key")
-        .agg(F.collect_set("line").alias("places"))
-    )
-
-
-def _with_lines(docs: DataFrame) -> DataFrame:
-    """row_key, doc_id and the trimmed lines that hold text."""
-    return docs.select(
-        F.xxhash64("doc_id", "text").alias("row_key"), "doc_id",
-        F.expr(r"filter(transform(split(text, '\n'), x -> trim(x)), x -> x <> '')").alias("lines"),
+        .agg(F.collect_set("part").alias("places"))
     )
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """All rows and columns of docs, the text without repeated runs, and removed_lines.
 
-    A line goes if it lies in a run of whole lines with ``min_words`` words or more
-    that occurred earlier. Words are counted by the spaces between them; white
-    space around lines and empty lines don't matter for a match. Untouched texts
-    stay as they are, null and empty ones too; in others, empty lines go as well.
-    Repeated rows with equal doc_id and text are treated alike: they don't count as
-    each other's copies. A column named removed_lines is replaced.
+    A line or sentence goes if it lies in a run of whole ones with ``min_words``
+    words or more that occurred earlier; of longer sentences, parts go too. Words are
+    what stands between white space; white space around lines and sentences and empty
+    lines don't matter for a match. removed_lines counts the lines that lost text, in
+    whole or in part. Untouched texts stay as they are, null and empty ones too; in
+    others, empty lines go as well. Repeated rows with equal doc_id and text are
+    treated alike: they don't count as each other's copies. A column named
+    removed_lines is replaced.
     """
-    found = repeated_lines(docs, min_words)
+    found = repeated_parts(docs, min_words)
     joined = docs.drop("removed_lines").withColumn("__row", F.xxhash64("doc_id", "text")).join(
         found.select(F.col("row_key").alias("__row"), F.col("places").alias("__places")), "__row", "left"
     )
-    left = F.expr(
-        r"array_join(transform(array_except(sequence(0, size(__lines) - 1), __places), i -> __lines[i]), '\n')"
+    # A line that lost its beginning starts with the next word.
+    starts = "(k = 0 or p[l[greatest(k - 1, 0)]].line <> p[i].line)"
+    inside = "(i > 0 and p[greatest(i - 1, 0)].line = p[i].line)"
+    text = (
+        f"array_join(transform(l, (i, k) -> concat(if(k > 0 and {starts}, '\n', ''),"
+        f" if({starts} and {inside}, trim(leading {_WHITE} from p[i].text), p[i].text))), '')"
+    )
+    # The parts are bound within one expression: a filter on the result that Spark moves down must not cut the text anew for each part.
+    cleaned = F.expr(
+        f"if(__places is null, null, transform(array({_parts(min_words)}), p ->"
+        " transform(array(array_except(sequence(0, size(p) - 1), __places)), l ->"
+        f" struct({text} as text, size(array_distinct(transform(__places, i -> p[i].line))) as lines))[0])[0])"
     )
-    lines = F.expr(r"if(__places is null, null, filter(split(text, '\n'), x -> trim(x) <> ''))")
-    text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(left)
-    out = joined.withColumn("__lines", lines).withColumn("text", text)
-    return out.withColumn("removed_lines", F.coalesce(F.size("__places"), F.lit(0))).drop("__row", "__places", "__lines")
+    out = joined.withColumn("__cleaned", cleaned)
+    out = out.withColumn("text", F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.col("__cleaned.text")))
+    return out.withColumn("removed_lines", F.coalesce("__cleaned.lines", F.lit(0))).drop("__row", "__places", "__cleaned")

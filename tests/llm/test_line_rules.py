@@ -36,6 +36,23 @@ def test_removes_every_run_that_occurred_earlier(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_removes_passages_inside_lines(spark):
+    # Word soup made up for this test.
+    rng = random.Random(4)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = " ".join(words(9) + "." for _ in range(7))
+    plain, table = words(120), words(60).replace(" ", "\t")
+    ends = [[words(8) + "." for _ in range(2)] for _ in range(2)]
+    texts = [f"{a} {passage} {b}" for a, b in ends] + [f"{words(30)} {plain} {words(30)}" for _ in range(2)] + [table, f"{words(3)}\n{table}"]
+    out = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: (r.text, r.removed_lines) for r in out}
+    assert all(found[d] == (texts[d], 0) for d in (0, 2, 4))
+    assert found[1] == (" ".join(ends[1]), 1)
+    left = set(found[3][0].split())
+    assert found[3][1] == 1 and len(left & set(plain.split())) < 50 and set(texts[3].split()) - set(plain.split()) <= left
+    assert found[5] == (texts[5].split("\n")[0], 1)
+
+
 def test_counts_equal_plain_python(spark):
     texts = made_up(random.Random(3), 60) + ["one two three " * 4000, " ".join(map(str, range(300))) + " ü🙂"]
     docs = spark.createDataFrame([(d, t, "", 5, 1) for d, t in enumerate(texts)], SCHEMA)
