@@ -1,19 +1,18 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 A document is the set of its distinct word shingles. Its signature holds 48
-MinHash values of 16 bits, cut into 8 chunks of 6. If two signatures differ in
-at most 15 values, then by the pigeonhole principle one chunk differs in at
-most one; so each chunk is indexed once for every value left out, and every
-pair within that distance meets under a common key. Documents at the similarity
-threshold exceed the distance with a probability below one in a thousand, and
-even then mostly share a key.
+MinHash values of 16 bits, cut into chunks. Each chunk is indexed once for every
+value left out, so a pair meets under a common key if one chunk differs in at most
+one value. The lower the similarity threshold, the shorter the chunks: they are as
+long as a pair at the threshold shares no key with a probability below one in a
+thousand (8 chunks of 6 values at 80 %: 0.02 %; at 85 %: 0.0006 %).
 
 Keys only propose pairs. Links are confirmed on the full shingle sets:
 
 1. equal sets are merged into one representative;
 2. the members of a key are compared with its smallest member, in blocks;
 3. where the members of a key still fall into several components, all pairs
-   within the signature distance are compared, block by block.
+   that share it are compared, block by block.
 
 Nothing is capped: a key of any size is split into blocks of bounded size.
 """
@@ -32,15 +31,24 @@ from marquee.llm.batches import pieces
 from marquee.llm.components import components
 from marquee.llm.wordhash import hash_words, mix, shingle_sets
 
-CHUNKS, WIDTH = 8, 6
-MAX_DISTANCE = 2 * CHUNKS - 1
+VALUES, MISSED = 48, 0.001
 BLOCK_ROWS, KEY_BLOCK_ROWS, BLOCK_SHINGLES = 256, 2048, 2_000_000
 
-_MULTIPLIERS = mix(np.arange(1, CHUNKS * WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
+_MULTIPLIERS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def chunk_width(percent: int) -> int:
+    """The longest chunk with which pairs at the threshold share a key but for a share below MISSED."""
+    same = percent / 100
+    for width in (6, 4, 3, 2):
+        met = same**width + width * same ** (width - 1) * (1 - same)
+        if (1 - met) ** (VALUES // width) < MISSED:
+            return width
+    return 1  # every pair shares a key
 
 
 def _signatures(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    out = np.empty((len(begins), CHUNKS * WIDTH), np.uint16)
+    out = np.empty((len(begins), VALUES), np.uint16)
     for k, factor in enumerate(_MULTIPLIERS):
         x = values * factor
         x ^= x >> np.uint64(32)
@@ -48,13 +56,13 @@ def _signatures(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return out
 
 
-def _index_keys(signatures: np.ndarray) -> np.ndarray:
+def _index_keys(signatures: np.ndarray, width: int) -> np.ndarray:
     """One key per chunk and left-out value, in that order."""
-    keys = np.empty((len(signatures), CHUNKS * WIDTH), np.uint64)
-    for k in range(CHUNKS * WIDTH):
-        first = k // WIDTH * WIDTH
+    keys = np.empty((len(signatures), VALUES), np.uint64)
+    for k in range(VALUES):
+        first = k // width * width
         key = np.full(len(signatures), k + 1, np.uint64)
-        for column in range(first, first + WIDTH):
+        for column in range(first, first + width):
             if column != k:
                 key = mix(key * np.uint64(31) + signatures[:, column])
         keys[:, k] = key
@@ -72,7 +80,7 @@ def _lists(rows: np.ndarray, present: np.ndarray, total: int, kind: pa.DataType)
     )
 
 
-def sign_documents(docs: DataFrame, shingle: int) -> DataFrame:
+def sign_documents(docs: DataFrame, shingle: int, width: int) -> DataFrame:
     """Per document: set size, a 128-bit hash of the set, the signature and its index keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +89,7 @@ def sign_documents(docs: DataFrame, shingle: int) -> DataFrame:
             sizes = np.diff(bounds)
             some = np.flatnonzero(sizes)
             hashes = np.zeros((2, len(sizes)), np.int64)
-            signed = np.empty((0, CHUNKS * WIDTH), np.uint16)
+            signed = np.empty((0, VALUES), np.uint16)
             if len(some):
                 begins = bounds[:-1][some]
                 for row, salt in zip(hashes, (np.uint64(0x51ED27), np.uint64(0xA3B195)), strict=True):
@@ -94,7 +102,7 @@ def sign_documents(docs: DataFrame, shingle: int) -> DataFrame:
                     pa.array(hashes[0]),
                     pa.array(hashes[1]),
                     _lists(signed.view(np.int16), some, len(sizes), pa.int16()),
-                    _lists(_index_keys(signed).view(np.int64), some, len(sizes), pa.int64()),
+                    _lists(_index_keys(signed, width).view(np.int64), some, len(sizes), pa.int64()),
                 ],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "keys"],
             )
@@ -189,11 +197,11 @@ def _star_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _open_groups(members: DataFrame, found: DataFrame, reps: DataFrame) -> DataFrame:
+def _open_groups(members: DataFrame, found: DataFrame, reps: DataFrame, width: int) -> DataFrame:
     """Of keys whose members lie in several components, the members with a possible link left.
 
     Two members are compared under the first key that they share, if their
-    signatures are close enough and their components differ.
+    components differ.
     """
     placed = (
         members.where("size > 2")
@@ -225,19 +233,16 @@ def _open_groups(members: DataFrame, found: DataFrame, reps: DataFrame) -> DataF
     def select(table: pa.Table) -> pa.Table:
         n = table.num_rows
         slot = table.column("slot")[0].as_py()
-        signed = np.array(table.column("signature").to_pylist(), np.int16).reshape(n, CHUNKS, WIDTH)
+        signed = np.array(table.column("signature").to_pylist(), np.int16).reshape(n, VALUES // width, width)
         component = table.column("component").to_numpy()
-        chunk, variant = divmod(slot, WIDTH)
+        chunk, variant = divmod(slot, width)
         possible = component[:, None] != component[None, :]
-        distance = np.zeros((n, n), np.int16)
-        for c in range(CHUNKS):
+        for c in range(chunk + 1):
             errors = (signed[:, None, c] != signed[None, :, c]).sum(2, dtype=np.int16)
-            distance += errors
             if c < chunk:
                 possible &= errors > 1
             elif c == chunk and variant:
                 possible &= errors > 0
-        possible &= distance <= MAX_DISTANCE
         return table.select(["block", "rep"]).filter(pa.array(possible.any(1)))
 
     return paired.groupBy("block").applyInArrow(select, "block long, rep long")
@@ -253,7 +258,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     component. A row without doc_id is never linked: its component_id is null and
     it is kept. Columns other than doc_id and text are ignored.
     """
-    signed = workspace.materialize(sign_documents(docs, shingle), "signatures")
+    width = chunk_width(percent)
+    signed = workspace.materialize(sign_documents(docs, shingle, width), "signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
     reps = workspace.materialize(
@@ -273,7 +279,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "full-sets",
     )
     near = workspace.materialize(_exact_links(_star_groups(members), sets, percent), "near-links")
-    rest = _exact_links(_open_groups(members, components(near), reps), sets, percent)
+    rest = _exact_links(_open_groups(members, components(near), reps, width), sets, percent)
     found = components(near.unionByName(rest)).withColumnRenamed("node", "rep")
     classes = reps.select(*same, "rep").join(found, "rep", "left")
     classes = classes.select(*same, F.coalesce("component", "rep").alias("component"))

@@ -52,6 +52,20 @@ def test_groups_equal_all_pairs(spark):
         assert found == brute_force(rows, shingle, percent)
 
 
+def test_groups_of_loosely_similar_texts(spark):
+    # Word soup made up for this test: triples with a quarter of the shingles changed.
+    rng = random.Random(6)
+    texts = []
+    for _ in range(100):
+        base = [f"w{rng.randrange(10**5)}" for _ in range(90)]
+        for _ in range(3):
+            start = rng.randrange(60)
+            texts.append(" ".join(base[:start] + [f"v{rng.randrange(10**5)}" for _ in range(22)] + base[start + 22 :]))
+    rows = [(i, text, "x", 1) for i, text in enumerate(texts)]
+    found = {r[0]: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 50).collect()}
+    assert found == brute_force(rows, 3, 50)
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c d e f", None, None), (4, "a b c d e f", None, None), (4, "a b c d e f", None, None)]
     out = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
