@@ -37,17 +37,20 @@ _REPEATED = (
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Counts and verdict of every row's whole text.
+    """Counts and verdict of every row's whole text, and the text without the lines that fail a rule.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines (lines with a word
     that equal an earlier one), n_repeat_words (words in three-word windows that
     occur more than once), base_failed (under 50 words, or over half of them
-    repeated), lost_percent (of the characters, in lines that fail a rule) and
-    kept. Null texts count as empty and are not kept. Other columns are ignored.
+    repeated), lost_percent (of the characters, in lines that fail a rule),
+    kept and the cleaned text, in which empty lines stay. Null texts count as empty,
+    are not kept and stay null. Other columns are ignored.
     """
-    split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("t")).select(
+    split = docs.select("doc_id", "text", F.coalesce("text", F.lit("")).alias("t")).select(
         "doc_id", "t", F.expr(f"filter(split(t, '{_WHITE}'), x -> x <> '')").alias("words"),
         F.expr(r"filter(split(t, '\n'), x -> x rlike '^[ \\t-\\r]*[^ \\t-\\r]')").alias("lines"),
+        F.expr(rf"filter(split(t, '\n'), x -> not (({_LINE_FAILS}) and x rlike '[^ \\t-\\r]'))").alias("passed"),
+        F.col("text").isNull().alias("missing"),
     )
     counted = split.select(
         "doc_id",
@@ -55,7 +58,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.expr(_SYMBOLS_IN.format("t")).cast("long").alias("n_symbols"),
         F.expr("size(lines) - size(array_distinct(lines))").cast("long").alias("n_dup_lines"),
-        F.expr(f"aggregate(filter(lines, x -> {_LINE_FAILS}), 0L, (n, x) -> n + length(x))").alias("lost"),
+        F.expr(r"length(replace(t, '\n', '')) - length(array_join(passed, ''))").cast("long").alias("lost"),
+        F.expr(r"if(missing, null, array_join(passed, '\n'))").alias("text"),
         F.expr("aggregate(lines, 0L, (n, x) -> n + length(x))").alias("whole"),
         F.expr(
             "if(size(words) < 3, array(), transform(sequence(0, greatest(size(words) - 3, 0)),"
@@ -82,4 +86,5 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.expr("if(whole = 0, 0.0D, 100D * lost / whole)").alias("lost_percent"),
         (~F.col("base_failed") & (100 * F.col("lost") <= MAX_LOST_PERCENT * F.col("whole"))).alias("kept"),
+        "text",
     )

@@ -46,7 +46,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
-    return judge_quality(_documents(spark, folder))
+    return judge_quality(_documents(spark, folder)).drop("text")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

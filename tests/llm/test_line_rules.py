@@ -53,6 +53,14 @@ def test_removes_passages_inside_lines(spark):
     assert found[5] == (texts[5].split("\n")[0], 1)
 
 
+def test_returns_texts_without_failing_lines(spark):
+    # Page texts made up for this test.
+    good = "This line tells a whole story."
+    texts = [f"Home\n{good}\n\n# $ | x\n{good}\nAll rights reserved by us.", good, "Menu", "", None]
+    out = judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {0: f"{good}\n\n{good}", 1: good, 2: "", 3: "", 4: None}
+
+
 def test_counts_equal_plain_python(spark):
     texts = made_up(random.Random(3), 60) + ["one two three " * 4000, " ".join(map(str, range(300))) + " ü🙂"]
     docs = spark.createDataFrame([(d, t, "", 5, 1) for d, t in enumerate(texts)], SCHEMA)
