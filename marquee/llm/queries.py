@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from marquee.llm import pii
 from marquee.llm.bpe import bpe_encode, read_definition
 from marquee.llm.decontamination import find_contamination
+from marquee.llm.filter_audit import audit_filters
+from marquee.llm.licenses import find_licenses
 from marquee.llm.line_dedup import remove_repeated_lines
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.quality import classify_quality
 from marquee.llm.quality_rules import judge_quality
 from marquee.llm.token_counts import count_tokens
+from marquee.llm.tokenizer_alignment import align_tokenizers, read_tokenizers
 from marquee.llm.toxicity import classify_toxicity
 from marquee.sources.tables import read_table
 
@@ -79,3 +82,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences every document names or quotes, and where."""
+    return find_licenses(_documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five cleaning filters remove in every order, per language."""
+    return audit_filters(_documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in every document."""
+    return align_tokenizers(_documents(spark, folder), *read_tokenizers())
