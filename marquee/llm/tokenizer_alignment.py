@@ -7,8 +7,7 @@ ends. Places where tokens of both end cut a text into groups, and within a group
 token of one is linked with every token of the other.
 
 Neither tokenizer joins text across a space that follows a word, so a text is cut
-there and each piece is aligned once per worker. Documents are handled in blocks of a
-few megabytes. What the corpus says about a pair of ids comes back once per block, so
+there and each different piece is aligned once per block of documents. What the corpus says about a pair of ids comes back once per block, so
 frequent pairs make no hot keys, and texts are tokenized only once.
 """
 
@@ -18,7 +17,6 @@ import hashlib
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -35,26 +33,37 @@ from tokenizers import Tokenizer
 from marquee import workspace
 from marquee.llm.batches import pieces
 from marquee.llm.bpe import byte_letters
-from marquee.llm.subwords import WordCache
 
-BLOCK_BYTES, CACHED = 8_000_000, 120_000
+BLOCK_BYTES, TOGETHER = 8_000_000, 10_000
 #: All that either tokenizer may take for white space or write in its place.
 _SPACE = r"\s\u180e\u2581"
 _ODD_SPACE = re.compile(f"^ |[{_SPACE}] | $")
 _CUT = re.compile(rf"[^{_SPACE}] (?!\Z)")
-_BYTE = re.compile("<0x([0-9A-F]{2})>")
+_ENDS_ODD = re.compile(rf"[{_SPACE}]\Z")
+_BYTE = re.compile("<0x[0-9A-F]{2}>")
 
 
-class Aligned(NamedTuple):
-    """The groups of a piece of text; pairs are ids of both tokenizers in one number, with how often each is linked."""
+class Tokens(NamedTuple):
+    """Tokens of one tokenizer: ids, where each ends, in bytes, and the bytes of all."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_links: int
-    groups: str
-    pairs: tuple[int, ...]
-    times: tuple[int, ...]
+    ids: np.ndarray
+    ends: np.ndarray
+    data: bytes
+
+
+class Groups(NamedTuple):
+    """Groups of many pieces of text, one piece after the other.
+
+    ``figures`` has a row for each piece: tokens of a, of b, groups and links.
+    ``sizes`` says how many of ``pairs`` each piece has. A pair is an id of a and one of
+    b in one number; ``times`` is how often it is linked.
+    """
+
+    figures: np.ndarray
+    names: list[str]
+    sizes: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
 
 
 def text_pieces(text: str) -> list[str]:
@@ -66,6 +75,11 @@ def text_pieces(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def _expand(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one run after the other."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class Aligner:
     """Aligns a byte-level BPE file (a) with a sentencepiece model that adds a space (b)."""
 
@@ -75,52 +89,79 @@ class Aligner:
         self.a.no_truncation()
         self.a.no_padding()
         byte = {letter: k for k, letter in enumerate(byte_letters())}
-        vocabulary = json.loads(definition)["model"]["vocab"]
-        self.a_bytes = {i: bytes(map(byte.__getitem__, token)) for token, i in vocabulary.items() if byte.keys() >= set(token)}
+        self.a_bytes = [b""] * self.a.get_vocab_size()
+        for token, i in json.loads(definition)["model"]["vocab"].items():
+            if byte.keys() >= set(token):
+                self.a_bytes[i] = bytes(map(byte.__getitem__, token))
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = map(self.b.id_to_piece, range(self.b.get_piece_size()))
-        self.b_bytes = [bytes.fromhex(m[1]) if (m := _BYTE.fullmatch(p)) else p.replace("\u2581", " ").encode() for p in names]
-        self.known = WordCache(self.align, CACHED)
-
-    def tokens_a(self, piece: str) -> tuple[list[int], list[int], bytes]:
-        """Ids, ends in bytes, and the bytes of the tokens."""
-        found = self.a.encode(piece, add_special_tokens=False)
-        ends_of = np.cumsum([0, *(len(c.encode()) for c in piece)]).tolist()
-        parts, spans = [self.a_bytes[i] for i in found.ids], found.offsets
-        ends, at = [], 0
-        for k, (part, (_, end)) in enumerate(zip(parts, spans, strict=True)):
-            shares = k + 1 < len(spans) and spans[k + 1][0] < end
-            at = at + len(part) if shares else ends_of[end]
-            ends.append(at)
-        return found.ids, ends, b"".join(parts)
-
-    def tokens_b(self, piece: str) -> tuple[list[int], list[int], bytes]:
-        """The same for the other tokenizer, which adds the first space itself."""
-        found = self.b.encode(piece[1:], return_type="proto").pieces
-        ids, ends, at = [t.id for t in found], [], 0
-        for t in found:
-            at = at + 1 if _BYTE.fullmatch(t.piece) else t.end + 1
-            ends.append(at)
-        return ids, ends, b"".join([self.b_bytes[i] for i in ids])
-
-    def align(self, piece: str) -> Aligned | None:
-        """The groups of a piece; None if the tokens of either don't give its bytes back."""
-        (a, a_ends, a_bytes), (b, b_ends, b_bytes) = self.tokens_a(piece), self.tokens_b(piece)
-        if not a_bytes == b_bytes == piece.encode():
-            return None
-        shared, names, linked = set(a_ends) & set(b_ends), [], Counter()
-        i = j = links = 0
-        while i < len(a):
-            to_a = next(k for k in range(i, len(a)) if a_ends[k] in shared) + 1
-            to_b = next(k for k in range(j, len(b)) if b_ends[k] in shared) + 1
-            names.append(",".join(map(str, a[i:to_a])) + "|" + ",".join(map(str, b[j:to_b])))
-            of_b = Counter(b[j:to_b])
-            for x, n in Counter(a[i:to_a]).items():
-                for y, m in of_b.items():
-                    linked[x << 32 | y] += n * m
-            links += (to_a - i) * (to_b - j)
-            i, j = to_a, to_b
-        return Aligned(len(a), len(b), len(names), links, ";".join(names), tuple(linked), tuple(linked.values()))
+        names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_is_byte = np.array([bool(_BYTE.fullmatch(p)) for p in names])
+        self.b_bytes = [bytes.fromhex(p[3:5]) if x else p.replace("\u2581", " ").encode() for p, x in zip(names, self.b_is_byte, strict=True)]
+        #: Each id as text, followed by what can follow it.
+        self.written = [f"{i}{after}" for i in range(max(len(self.a_bytes), len(names))) for after in ",|;\n"]
+
+    def tokens_a(self, text: str) -> Tokens:
+        """Tokens of a. Their places are in characters; inside a character that several share, their own bytes tell."""
+        found = self.a.encode(text, add_special_tokens=False)
+        ids, places = np.array(found.ids, np.int64), np.array(found.offsets, np.int64).reshape(-1, 2)
+        parts = [self.a_bytes[i] for i in found.ids]
+        whole = np.frombuffer(text.encode(), np.uint8)
+        ends = np.append(np.flatnonzero(whole & 0xC0 != 0x80), len(whole))[places[:, 1]]
+        shares = np.append(places[1:, 0] < places[:-1, 1], False)
+        return Tokens(ids, np.where(shares, np.cumsum([len(p) for p in parts]), ends), b"".join(parts))
+
+    def tokens_b(self, text: str) -> Tokens:
+        """Tokens of b, which adds the first space itself. Its spans don't part the bytes of a rare character."""
+        found = self.b.encode(text[1:], return_type="offset_mapping", return_bytes=True, num_threads=1)
+        ids, ends = np.array(found["ids"], np.int64), np.array(found["offsets"], np.int64).reshape(-1, 2)[:, 1] + 1
+        parts = [self.b_bytes[i] for i in found["ids"]]
+        return Tokens(ids, np.where(self.b_is_byte[ids], np.cumsum([len(p) for p in parts]), ends), b"".join(parts))
+
+    def encoded(self, parts: list[str]) -> Iterator[tuple[list[str], Tokens, Tokens]]:
+        """Tokens of pieces joined to one text, without those that either tokenizer doesn't give back byte for byte."""
+        text = "".join(parts)
+        a, b = self.tokens_a(text), self.tokens_b(text)
+        if a.data == b.data == text.encode():
+            yield parts, a, b
+        elif len(parts) > 1:
+            yield from self.encoded(parts[: len(parts) // 2])
+            yield from self.encoded(parts[len(parts) // 2 :])
+
+    def align(self, parts: list[str]) -> Iterator[tuple[list[str], Groups]]:
+        """Groups of different pieces; those without tokens are left out.
+
+        Most pieces are encoded together, as they don't affect each other. One that
+        ends in white space might, so it stands alone.
+        """
+        alone = [p for p in parts if _ENDS_ODD.search(p)]
+        joined = [p for p in parts if not _ENDS_ODD.search(p)] if alone else parts
+        for some in [joined[k : k + TOGETHER] for k in range(0, len(joined), TOGETHER)] + [[p] for p in alone]:
+            for usable, a, b in self.encoded(some):
+                yield usable, self._groups(usable, a, b)
+
+    def _groups(self, parts: list[str], a: Tokens, b: Tokens) -> Groups:
+        cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, a.ends), np.searchsorted(cuts, b.ends)
+        count_a, count_b = np.bincount(group_a), np.bincount(group_b)
+        piece = np.searchsorted(np.cumsum([len(p.encode()) for p in parts]), cuts)
+        of_group = np.column_stack((count_a, count_b, np.ones_like(count_a), count_a * count_b))
+        first = np.searchsorted(piece, np.arange(len(parts)))
+        # What follows each token: one of its group, the other tokenizer's, the next group, or the next piece.
+        after_a, after_b = np.zeros_like(group_a), np.zeros_like(group_b)
+        after_a[np.cumsum(count_a) - 1] = 1
+        after_b[np.cumsum(count_b) - 1] = np.where(np.append(piece[1:] != piece[:-1], True), 3, 2)
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        written = np.concatenate((4 * a.ids + after_a, 4 * b.ids + after_b))[order]
+        names = "".join([self.written[k] for k in written.tolist()]).split("\n")[:-1]
+        # Different ids of each group with their numbers, so that a long group of equal tokens stays small.
+        seen_a, n_a = np.unique(group_a << 32 | a.ids, return_counts=True)
+        seen_b, n_b = np.unique(group_b << 32 | b.ids, return_counts=True)
+        kinds_b = np.bincount(seen_b >> 32)
+        partners = kinds_b[seen_a >> 32]
+        at_b = _expand(partners, (np.cumsum(kinds_b) - kinds_b)[seen_a >> 32])
+        pairs = np.repeat((seen_a & 0xFFFFFFFF) << 32, partners) | seen_b[at_b] & 0xFFFFFFFF
+        sizes = np.bincount(piece, np.bincount(seen_a >> 32) * kinds_b, len(parts)).astype(np.int64)
+        return Groups(np.add.reduceat(of_group, first), names, sizes, pairs, np.repeat(n_a, partners) * n_b[at_b])
 
 
 @lru_cache(maxsize=1)
@@ -128,50 +169,41 @@ def _load(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _gather(starts: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Places of all entries of the given rows in a flat array of rows of different sizes."""
-    n = sizes[rows]
-    return np.arange(int(n.sum())) + np.repeat(starts[rows] - np.cumsum(n) + n, n)
-
-
 def align_block(aligner: Aligner, texts: list[str]) -> dict[str, object]:
     """Align a block of texts: figures and pieces of each text, pairs of each piece, and how many texts hold each pair."""
     number: dict[str, int] = {}
-    found: list[Aligned] = []
-    digests, held, usable = [], [], {}
-    for text in texts:
-        parts = text_pieces(text) if text else []
-        for part in dict.fromkeys(parts):
-            if part not in usable:
-                got = aligner.known[part]
-                usable[part] = got is not None
-                if got is not None:
-                    number[part] = len(found)
-                    found.append(got)
-        if not all(map(usable.__getitem__, parts)):
-            parts = []
-        rows = list(map(number.__getitem__, parts))
-        held.append(rows)
-        digests.append(hashlib.sha256(";".join([found[k].groups for k in rows]).encode()).hexdigest() if rows else "")
-    sums = np.array([x[:4] for x in found], np.int64).reshape(-1, 4)
-    figures = [sums[rows].sum(0).tolist() for rows in held]
-    sizes = np.array([len(x.pairs) for x in found], np.int64)
+    cut = [text_pieces(text) if text else [] for text in texts]
+    found = []
+    for parts, groups in aligner.align(list(dict.fromkeys(p for parts in cut for p in parts))):
+        number.update(zip(parts, range(len(number), len(number) + len(parts)), strict=True))
+        found.append(groups)
+    names = [name for groups in found for name in groups.names]
+    figures, sizes, flat, times = (
+        np.concatenate([np.empty(shape, np.int64), *(getattr(g, field) for g in found)])
+        for field, shape in (("figures", (0, 4)), ("sizes", 0), ("pairs", 0), ("times", 0))
+    )
     starts = np.cumsum(sizes) - sizes
-    flat = np.fromiter((p for x in found for p in x.pairs), np.int64, int(sizes.sum()))
     pairs, place = np.unique(flat, return_inverse=True)
-    holders = np.zeros(len(pairs), np.int64)
-    for rows in held:
+    holders, held, sums, digests = np.zeros(len(pairs), np.int64), [], [], []
+    for parts in cut:
+        rows = [number.get(p, -1) for p in parts]
+        if not rows or -1 in rows:
+            rows = []
+        held.append(rows)
+        sums.append(figures[rows].sum(0).tolist() if rows else [0] * 4)
+        digests.append(hashlib.sha256(";".join([names[k] for k in rows]).encode()).hexdigest() if rows else "")
         if rows:
-            holders[np.unique(place[_gather(starts, sizes, np.unique(rows))])] += 1
+            used = np.unique(rows)
+            holders[np.unique(place[_expand(sizes[used], starts[used])])] += 1
     return {
-        "figures": figures, "digests": digests, "held": held, "pairs": pairs, "holders": holders,
-        "sizes": sizes, "places": place, "times": [n for x in found for n in x.times],
+        "figures": sums, "digests": digests, "held": held, "pairs": pairs, "holders": holders,
+        "sizes": sizes, "places": place, "times": times,
     }
 
 
 _BLOCK = (
     "block long, figures array<array<long>>, digests array<string>, held array<array<int>>, pairs array<long>,"
-    " holders array<long>, sizes array<int>, places array<int>, times array<int>"
+    " holders array<long>, sizes array<int>, places array<int>, times array<long>"
 )
 
 
@@ -184,7 +216,7 @@ def _aligned_blocks(docs: DataFrame, definition: str, model: bytes) -> DataFrame
         for batch in pieces(batches, size=BLOCK_BYTES):
             made = align_block(aligner, batch.column("text").fill_null("").to_pylist())
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
-            kinds = {"figures": pa.list_(pa.int64()), "digests": pa.string(), "held": pa.list_(pa.int32()), "pairs": pa.int64(), "holders": pa.int64()}
+            kinds = {"figures": pa.list_(pa.int64()), "digests": pa.string(), "held": pa.list_(pa.int32()), "pairs": pa.int64(), "holders": pa.int64(), "times": pa.int64()}
             rest = [pa.array([x], pa.list_(kinds.get(name, pa.int32()))) for name, x in made.items()]
             yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), *rest, ids], names=["block", *made, "ids"])
             first += 1

@@ -62,9 +62,10 @@ def write(groups):
 @settings(max_examples=300, deadline=None)
 def test_pieces_align_like_the_whole_text(text):
     aligner = _aligner()
-    parts = [aligner.align(p) for p in text_pieces(text)] if text else []
-    assert "".join(text_pieces(text)) == " " + text
-    found = "" if None in parts else ";".join(p.groups for p in parts)
+    parts = text_pieces(text) if text else []
+    assert not text or "".join(parts) == " " + text
+    names = {p: n for some, groups in aligner.align(list(dict.fromkeys(parts))) for p, n in zip(some, groups.names, strict=True)}
+    found = ";".join(names[p] for p in parts) if names.keys() >= set(parts) else ""
     assert found == write(brute_force(aligner, text))
 
 
