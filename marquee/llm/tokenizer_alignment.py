@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ from marquee import workspace
 from marquee.llm.batches import pieces
 from marquee.llm.bpe import byte_letters
 
-BLOCK_BYTES, TOGETHER = 8_000_000, 10_000
+BLOCK_BYTES, TOGETHER = 4_000_000, 10_000
 #: All that either tokenizer may take for white space or write in its place.
 _SPACE = r"\s\u180e\u2581"
 _ODD_SPACE = re.compile(f"^ |[{_SPACE}] | $")
@@ -80,6 +81,10 @@ def _expand(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _places(spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
+
+
 class Aligner:
     """Aligns a byte-level BPE file (a) with a sentencepiece model that adds a space (b)."""
 
@@ -103,7 +108,7 @@ class Aligner:
     def tokens_a(self, text: str) -> Tokens:
         """Tokens of a. Their places are in characters; inside a character that several share, their own bytes tell."""
         found = self.a.encode(text, add_special_tokens=False)
-        ids, places = np.array(found.ids, np.int64), np.array(found.offsets, np.int64).reshape(-1, 2)
+        ids, places = np.array(found.ids, np.int64), _places(found.offsets)
         parts = [self.a_bytes[i] for i in found.ids]
         whole = np.frombuffer(text.encode(), np.uint8)
         ends = np.append(np.flatnonzero(whole & 0xC0 != 0x80), len(whole))[places[:, 1]]
@@ -113,7 +118,7 @@ class Aligner:
     def tokens_b(self, text: str) -> Tokens:
         """Tokens of b, which adds the first space itself. Its spans don't part the bytes of a rare character."""
         found = self.b.encode(text[1:], return_type="offset_mapping", return_bytes=True, num_threads=1)
-        ids, ends = np.array(found["ids"], np.int64), np.array(found["offsets"], np.int64).reshape(-1, 2)[:, 1] + 1
+        ids, ends = np.array(found["ids"], np.int64), _places(found["offsets"])[:, 1] + 1
         parts = [self.b_bytes[i] for i in found["ids"]]
         return Tokens(ids, np.where(self.b_is_byte[ids], np.cumsum([len(p) for p in parts]), ends), b"".join(parts))
 
@@ -170,7 +175,10 @@ def _load(definition: str, model: bytes) -> Aligner:
 
 
 def align_block(aligner: Aligner, texts: list[str]) -> dict[str, object]:
-    """Align a block of texts: figures and pieces of each text, pairs of each piece, and how many texts hold each pair."""
+    """Align a block of texts: figures and pieces of each text, pairs of each piece, and how many texts hold each pair.
+
+    Pairs linked more than once in a piece are listed with how often.
+    """
     number: dict[str, int] = {}
     cut = [text_pieces(text) if text else [] for text in texts]
     found = []
@@ -195,15 +203,16 @@ def align_block(aligner: Aligner, texts: list[str]) -> dict[str, object]:
         if rows:
             used = np.unique(rows)
             holders[np.unique(place[_expand(sizes[used], starts[used])])] += 1
+    often = np.flatnonzero(times > 1)
     return {
         "figures": sums, "digests": digests, "held": held, "pairs": pairs, "holders": holders,
-        "sizes": sizes, "places": place, "times": times,
+        "sizes": sizes, "places": place, "often": often, "times": times[often],
     }
 
 
 _BLOCK = (
     "block long, figures array<array<long>>, digests array<string>, held array<array<int>>, pairs array<long>,"
-    " holders array<long>, sizes array<int>, places array<int>, times array<long>"
+    " holders array<long>, sizes array<int>, places array<int>, often array<int>, times array<long>"
 )
 
 
@@ -236,7 +245,8 @@ def _sum_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = known.field("place").to_numpy()
                 worth[at, 0] = known.field("documents").to_numpy()
                 worth[at, 1] = known.field("best").cast(pa.int8()).to_numpy()
-            links = worth[row["places"].to_numpy()] * row["times"].to_numpy()[:, None]
+            links = worth[row["places"].to_numpy()]
+            links[row["often"].to_numpy()] *= row["times"].to_numpy()[:, None]
             upto = np.vstack((np.zeros((1, 2), np.int64), np.cumsum(links, 0)))
             ends = np.concatenate(([0], np.cumsum(row["sizes"].to_numpy())))
             of_piece = upto[ends[1:]] - upto[ends[:-1]]
