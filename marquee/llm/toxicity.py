@@ -140,7 +140,8 @@ def _window_rows(words: np.ndarray, pad: int) -> np.ndarray:
 def fit(texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int = 128, rate: float = 0.02) -> Model:
     """Train on windows of labelled texts by Adam.
 
-    Every window of a clean text is clean. During a short warm-up every window of
+    Every window of a clean text is clean. As a text is judged by its worst window,
+    half of the clean ones come from those that score worst. During a short warm-up every window of
     a toxic text counts as toxic; after that only its worst one, as the others may
     be clean. Word vectors take steps in proportion to their gradients, not Adam's
     equal ones, so features that many toxic texts share outgrow those of one text. Without both classes the model scores the prior.
@@ -159,13 +160,17 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int = 1
     rows = np.concatenate(made)
     rng, toxic, largest = np.random.default_rng(5), labels[owner] == 1, 0.0
     clean, bad = np.flatnonzero(~toxic), np.flatnonzero(toxic)
+    hard = clean
     moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in model.items() if k != "vectors"}
     for step in range(1, steps + 1):
         if step > WARM_UP and step % 25 == 1:
             odds = _score_rows(model, rows[toxic], flat, begins, ends)
             order = np.lexsort((-odds, owner[toxic]))
             bad = np.flatnonzero(toxic)[order[np.unique(owner[toxic][order], return_index=True)[1]]]
-        chosen = np.concatenate((rng.choice(clean, batch // 2), rng.choice(bad, batch // 2)))
+        if step > WARM_UP and step % 50 == 1:
+            odds = _score_rows(model, rows[clean], flat, begins, ends)
+            hard = clean[np.argsort(-odds, kind="stable")[: max(len(clean) // 50, batch)]]
+        chosen = np.concatenate((rng.choice(clean, batch // 4), rng.choice(hard, batch // 4), rng.choice(bad, batch // 2)))
         target = np.repeat(np.float32([0, 1]), batch // 2)
         named, at = np.unique(rows[chosen], return_inverse=True)
         at = at.reshape(batch, WINDOW)
