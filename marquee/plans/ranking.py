@@ -32,10 +32,13 @@ def candidate_feature_table(train: DataFrame, ranked: DataFrame, embeddings: Dat
                                  feats["item_features"], feats["item_bias"], cosine)
 
 
-def _als_ranked(train: DataFrame, ratings: DataFrame, index_path: str, label: str) -> DataFrame:
+def _als_ranked(train: DataFrame, ratings: DataFrame, index_path: str, label: str,
+                save_to: str | None = None) -> DataFrame:
     index = A.id_index(ratings, index_path)
     indexed = workspace.materialize(A.to_indexed(train, index), f"indexed-{label}")
     model = A.fit_als(indexed)
+    if save_to:
+        model.write().overwrite().save(save_to)
     return workspace.materialize(A.als_candidates(model, index, train, K), f"candidates-{label}")
 
 
@@ -43,7 +46,8 @@ def ranking_stage(ratings: DataFrame, genome_scores: DataFrame, out: str) -> dic
     """Train the ranker on the validation slice and score the serving candidates.
 
     Writes under ``out``: embeddings, labelled training features, serving
-    features, scores and the final top 10; returns scores and top 10.
+    features, scores, the final top 10 and the retrieval and ranking models;
+    returns scores and top 10.
     """
     spark = ratings.sparkSession
     flagged = write_split(ratings)
@@ -63,7 +67,7 @@ def ranking_stage(ratings: DataFrame, genome_scores: DataFrame, out: str) -> dic
     model = R.train_ranker(spark.read.parquet(f"{out}/training_features"))
     model.write().overwrite().save(f"{out}/ranker")
 
-    serve_ranked = _als_ranked(train, ratings, index_path, "serve")
+    serve_ranked = _als_ranked(train, ratings, index_path, "serve", f"{out}/retrieval")
     candidate_feature_table(train, serve_ranked, emb).write.mode("overwrite").parquet(
         f"{out}/serving_features"
     )
