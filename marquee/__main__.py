@@ -25,9 +25,10 @@ from marquee.plans import (
     profiles,
     ranking,
     retrieval,
+    serving,
 )
 
-MODULES = (evaluation, features, profiles, genome, content, ingest, retrieval, ranking, nightly)
+MODULES = (evaluation, features, profiles, genome, content, ingest, retrieval, ranking, nightly, serving)
 
 
 def jobs() -> dict:
