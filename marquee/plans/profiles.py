@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee import workspace
+from marquee.operators import month_sketches as M
 from marquee.operators import profiling as P
 from marquee.operators.reshape import pivot_table
 from marquee.sources import tables
@@ -104,3 +106,9 @@ def user_concentration(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """How the rating log develops by month: ratings, active and new users and movies."""
     return P.monthly_activity(tables.ratings(spark, folder))
+
+
+def density_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How dense the rating matrix is over every range of months, from written monthly summaries."""
+    summaries = M.add_months(tables.ratings(spark, folder), workspace.new_folder(spark, "month-summaries"))
+    return M.density_by_range(summaries)
