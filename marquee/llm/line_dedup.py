@@ -87,8 +87,9 @@ def repeated_parts(docs: DataFrame, min_words: int = 50) -> DataFrame:
         "line-windows",
     )
     same = ["fingerprint", "content"]
-    earliest = windows.groupBy(*same).agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-    later = windows.join(earliest.where("earliest < latest").drop("latest"), same).where("place > earliest")
+    # All windows but the earliest of their kind are later ones. Each is met by its own place, so a passage with very many copies is no hot key.
+    earliest = windows.groupBy(*same).agg(F.min("place").alias("place")).select(*same, "place.row_key", "place.first")
+    later = windows.join(earliest, ["row_key", "first", *same], "left_anti")
     return (
         later.select("row_key", F.explode(F.sequence("first", "last")).alias("part"))
         .groupBy("row_key")
