@@ -1,15 +1,13 @@
 """Remove passages that occurred earlier in the corpus, found by winnowing.
 
-Lines are cut into sentences, and sentences longer than ``min_words`` after words
-that their hash picks, so that equal passages are cut alike wherever they stand.
-From every such part a window grows to the right, and another to the left, until it
-holds ``min_words`` words. The least hash of a window's parts is its fingerprint.
-Equal runs of parts have equal windows and so equal fingerprints: a repeated run
-of at least that many words is found for certain. Neighbouring windows mostly share
-their fingerprint, so few rows tell which fingerprints occur twice; only windows
-with those meet their earliest occurrence by fingerprint and content, and all parts
-of later ones are removed. As windows grow both ways, together they reach both ends
-of a repeated run.
+Lines are cut into sentences, and long sentences after words that their hash picks,
+so that equal passages are cut alike wherever they stand. Of every three parts in a
+row the one with the least hash is a fingerprint, as is every part that holds half of
+``min_words``. A repeated run with ``min_words`` words thus has fingerprints, and all of them occur twice. Only
+between fingerprints that occur once are runs compared: from each part there one
+grows to the right and one to the left until it holds ``min_words`` words. The
+earliest place of each run stays; all parts of later ones are removed. As runs grow
+both ways, together they reach both ends of a repeated passage.
 
 Only hashes are compared; each text moves once, to meet its removed parts.
 """
@@ -21,36 +19,72 @@ from pyspark.sql import functions as F
 
 from marquee import workspace
 
-_WHITE = r"' \t\n\u000b\u000c\r'"
-#: A long sentence u, cut after about every eighth word.
-_CUT = r"""transform(array(split(u, '(?<=\\S)(?=\\s)')), w -> transform(
-    array(filter(sequence(1, size(w)), i -> i = size(w) or pmod(xxhash64(trim(both {white} from w[i - 1])), 8) = 0)),
-    e -> transform(e, (to, k) -> array_join(slice(w, if(k = 0, 1, e[k - 1] + 1), to - if(k = 0, 0, e[k - 1])), ''))))[0][0]"""
-_PARTS = r"""filter(flatten(transform(split(text, '\n'), (l, line) -> transform(
-    flatten(transform(split(l, '(?<=[.!?])(?=\\s)|(?<=[。！？])'), u -> if(length(u) > 2 * {n} and regexp_count(u, '\\S+') > {n}, {cut}, array(u)))),
-    x -> struct(line, x as text)))), x -> x.text rlike '\\S')"""
+#: Sentences with more words are cut, after about every eighth word.
+LONGEST_PART = 24
+#: Fingerprints are the least of so many neighbouring parts.
+WINDOW = 3
 
+_WHITE = r"' \t\n\u000b\u000c\r\u0001'"
+#: The cuts of a long sentence u with the words w.
+_CUT = r"""transform(array({words}), w -> transform(
+    array(filter(sequence(1, size(w)), i -> i = size(w) or pmod(xxhash64({word}), 8) = 0)),
+    e -> transform(e, (to, k) -> array_join(slice(w, if(k = 0, 1, e[k - 1] + 1), to - if(k = 0, 0, e[k - 1])), '{gap}'))))[0][0]"""
 
-def _parts(min_words: int) -> str:
-    """The parts of a text that hold words, as structs of line and text; joined, those of a line give the line."""
-    return _PARTS.format(n=min_words, cut=_CUT.format(white=_WHITE))
+# The same parts are cut twice: plainly, for every text, and with all white space kept, for texts that lose some.
+_EXACT_CUT = _CUT.format(words=r"split(u, '(?<=\\S)(?=\\s)')", word=f"trim(both {_WHITE} from w[i - 1])", gap="")
+_EXACT = rf"""filter(flatten(transform(split(text, '\n'), (l, line) -> transform(
+    flatten(transform(split(l, '(?<=[.!?])(?=\\s)|(?<=[。！？\u0001])'), u ->
+        if(length(u) > 2 * {LONGEST_PART} and regexp_count(u, '[^\\s\u0001]+') > {LONGEST_PART}, {_EXACT_CUT}, array(u)))),
+    x -> struct(line, x as text)))), x -> x.text rlike '[^\\s\u0001]')"""
+
+
+def _plain_parts() -> str:
+    """The parts of a text with single spaces; replacing and splitting at one character is far cheaper than patterns are."""
+    text = "text"
+    for white in (r"\t", r"\u000b", r"\u000c", r"\r"):
+        text = f"replace({text}, '{white}', ' ')"
+    text = f"transform(array({text}), t -> if(contains(t, '  '), regexp_replace(t, ' +', ' '), t))[0]"
+    for end in (". ", "! ", "? ", "。", "！", "？"):
+        text = f"replace({text}, '{end}', '{end.strip()}\\u0001')"
+    text = rf"replace({text}, '\n', '\u0001')"
+    cut = _CUT.format(words="split(u, ' ')", word="w[i - 1]", gap=" ")
+    parts = f"filter(transform(split({text}, '\\u0001'), x -> trim(x)), x -> x <> '')"
+    return f"flatten(transform({parts}, u -> if(length(u) > 2 * {LONGEST_PART} and {_words('u')} > {LONGEST_PART}, {cut}, array(u))))"
+
+
+def _words(part: str) -> str:
+    return f"(length({part}) - length(replace({part}, ' ', '')) + 1)"
 
 
 def _grown(to_left: bool) -> str:
-    """Windows from each part, each as one number of first and last part: Spark finds distinct numbers by hash, structs pair by pair."""
-    part = "reverse(slice(sizes, greatest(i + 2 - {most}, 1), least(i + 1, {most})))" if to_left else "slice(sizes, i + 1, {most})"
-    # How many parts it takes; 0 where the text ends before the words are reached.
+    """Runs from each part of ``open``, all of them open, each as one number of first and last part: Spark finds distinct numbers by hash, structs pair by pair."""
+    step, sign = ("-", "-") if to_left else ("+", "")
+    # How many parts it takes; 0 where the text ends before the words are reached. Single places are read: a slice copies the whole array first.
     taken = (
-        f"aggregate({part}, struct(0 as parts, 0 as words),"
-        " (a, w) -> if(a.words >= {n}, a, struct(a.parts + 1 as parts, a.words + w as words)),"
+        f"aggregate(sequence(i, i {step} ({{most}} - 1), {sign}1), struct(0 as parts, 0 as words),"
+        " (a, q) -> if(a.words >= {n}, a, struct(a.parts + 1 as parts, a.words + coalesce(get(sizes, q), 0) as words)),"
         " a -> if(a.words >= {n}, a.parts, 0))"
     )
     # Ten parts mostly do; only where they don't, as many as there are words wanted.
     taken = f"coalesce(nullif({taken.replace('{most}', '10')}, 0), {taken.replace('{most}', '{n}')})"
-    first, last = ("i - k + 1", "i") if to_left else ("i", "i + k - 1")
+    # Most parts stand alone; a look at the second next open one spares them the sum.
+    short = f"sizes[i] + coalesce(get(sizes, i {step} 1), 0) < {{n}} and not coalesce(get(open, j {step} 2) = i {step} 2, false)"
+    first, last = ("x.i - x.k + 1", "x.i") if to_left else ("x.i", "x.i + x.k - 1")
     return (
-        f"transform(filter(transform(sizes, (w, i) -> struct({taken} as k, i as i)), x -> x.k > 0),"
-        f" x -> shiftleft(cast({first.replace('i', 'x.i').replace('k', 'x.k')} as bigint), 31) | ({last.replace('i', 'x.i').replace('k', 'x.k')}))"
+        f"transform(filter(transform(open, (i, j) -> struct(if({short}, 0, {taken}) as k, i as i, j as j)),"
+        f" x -> x.k > 0 and coalesce(get(open, x.j {step} (x.k - 1)) = x.i {step} (x.k - 1), false)),"
+        f" x -> shiftleft(cast({first} as bigint), 31) | ({last}))"
+    )
+
+
+def _fingerprints(min_words: int) -> str:
+    """Places of the parts that are fingerprints. A number of leading hash bits and place finds the first of the least."""
+    least = ", ".join(f"get(b.p, i + {k})" for k in range(1, WINDOW))
+    # Both arrays are bound first: Spark would build them anew for each element.
+    return (
+        "transform(array(struct(transform(parts.hash, (h, i) -> shiftleft(shiftright(h, 28), 28) | i) as p, parts.size as sizes)), b ->"
+        f" transform(array_distinct(concat(transform(b.p, (v, i) -> least(v, {least})),"
+        f" filter(b.p, (v, i) -> b.sizes[i] >= {-(-min_words // (WINDOW - 1))}))), v -> cast(v & 268435455 as int)))[0]"
     )
 
 
@@ -60,30 +94,35 @@ def repeated_parts(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Earlier means a smaller doc_id, or a smaller place in the same text. row_key
     is a hash of doc_id and text.
     """
-    cut = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.expr(_parts(min_words)).alias("parts"))
-    sized = cut.select(
-        "row_key", "doc_id",
-        F.expr(f"transform(parts, x -> xxhash64(trim(both {_WHITE} from x.text)))").alias("hashes"),
-        F.expr(r"transform(parts, x -> regexp_count(x.text, '\\S+'))").alias("sizes"),
+    cut = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", F.expr(_plain_parts()).alias("parts"))
+    texts = workspace.materialize(
+        cut.select("row_key", "doc_id", F.expr(f"transform(parts, x -> struct(xxhash64(x) as hash, {_words('x')} as size))").alias("parts"))
+        .select("row_key", "doc_id", F.col("parts.hash").alias("hashes"), F.col("parts.size").alias("sizes"),
+                F.expr(_fingerprints(min_words)).alias("marks")),
+        "line-parts",
+    )
+    marks = texts.select(
+        "row_key", F.explode(F.expr("transform(marks, i -> struct(i as at, hashes[i] as fingerprint))")).alias("mark")
+    ).select("row_key", "mark.*")
+    # Written, so that Spark knows its size and can split the rows of a very common fingerprint over tasks.
+    twice = workspace.materialize(
+        marks.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint"), "repeated-fingerprints"
     )
+    spots = marks.join(twice, "fingerprint").groupBy("row_key").agg(F.collect_set("at").alias("at"))
+    # A fingerprint that occurs once lies in no repeated run; what lies between those is open.
+    unmarked = "array_except(sequence(0, size(sizes) - 1), array_except(marks, at))"
     grown = F.array_distinct(F.concat(*(F.expr(_grown(left).format(n=min_words)) for left in (False, True))))
-    bounds = F.transform(grown, lambda w: F.struct(
-        F.shiftright(w, 31).cast("int").alias("first"), w.bitwiseAND(F.lit(2**31 - 1)).cast("int").alias("last")
-    ))
-    texts = workspace.materialize(sized.select("row_key", "doc_id", "hashes", bounds.alias("grown")), "line-parts")
-    run = "slice(hashes, w.first + 1, w.last - w.first + 1)"
-    # The place of the least hash tells apart two equal windows of one text.
-    least = f"transform(grown, w -> cast(w.first + array_position({run}, array_min({run})) as int))"
-    marks = texts.select("row_key", F.explode(F.expr(f"transform(array_distinct({least}), at -> hashes[at - 1])")).alias("fingerprint"))
-    twice = marks.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    shared = marks.join(twice, "fingerprint").groupBy("row_key").agg(F.collect_set("fingerprint").alias("shared"))
-    kept = F.expr(f"filter(grown, w -> array_contains(shared, array_min({run})))")
+    run = "transform(sequence(w.first, w.last), q -> hashes[q])"
     windows = workspace.materialize(
-        texts.join(shared, "row_key")
-        .select("row_key", "doc_id", "hashes", F.explode(kept).alias("w"))
-        .select("row_key", "doc_id", "w.first", "w.last", F.expr(run).alias("run"))
-        .select("row_key", F.struct("doc_id", "row_key", "first").alias("place"), "first", "last",
-                F.array_min("run").alias("fingerprint"), F.xxhash64("run").alias("content")),
+        texts.join(spots, "row_key")
+        .select("row_key", "doc_id", "hashes", "sizes", F.expr(unmarked).alias("open"))
+        .select("row_key", "doc_id", F.transform(grown, lambda w: F.struct(
+            F.shiftright(w, 31).cast("int").alias("first"), w.bitwiseAND(F.lit(2**31 - 1)).cast("int").alias("last")
+        )).alias("grown"), "hashes")
+        .select("row_key", "doc_id", F.explode(F.expr(
+            f"transform(grown, w -> struct(w.first, w.last, array_min({run}) as fingerprint, xxhash64({run}) as content))"
+        )).alias("w"))
+        .select("row_key", F.struct("doc_id", "row_key", "w.first").alias("place"), "w.*"),
         "line-windows",
     )
     same = ["fingerprint", "content"]
@@ -122,7 +161,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     # The parts are bound within one expression: a filter on the result that Spark moves down must not cut the text anew for each part.
     cleaned = F.expr(
-        f"if(__places is null, null, transform(array({_parts(min_words)}), p ->"
+        f"if(__places is null, null, transform(array({_EXACT}), p ->"
         " transform(array(array_except(sequence(0, size(p) - 1), __places)), l ->"
         f" struct({text} as text, size(array_distinct(transform(__places, i -> p[i].line))) as lines))[0])[0])"
     )
