@@ -59,14 +59,14 @@ def _words(part: str) -> str:
 def _grown(to_left: bool) -> str:
     """Runs from each part of ``open``, all of them open, each as one number of first and last part: Spark finds distinct numbers by hash, structs pair by pair."""
     step, sign = ("-", "-") if to_left else ("+", "")
-    # How many parts it takes; 0 where the text ends before the words are reached. Single places are read: a slice copies the whole array first.
+    # How many parts it takes, summed with their words above bit 20. Single places are read: a slice copies the whole array first.
     taken = (
-        f"aggregate(sequence(i, i {step} ({{most}} - 1), {sign}1), struct(0 as parts, 0 as words),"
-        " (a, q) -> if(a.words >= {n}, a, struct(a.parts + 1 as parts, a.words + coalesce(get(sizes, q), 0) as words)),"
-        " a -> if(a.words >= {n}, a.parts, 0))"
+        f"aggregate(sequence(i, i {step} ({{most}} - 1), {sign}1), 0L,"
+        " (a, q) -> if(a >= {n} * 1048576L, a, a + 1 + coalesce(get(sizes, q), 0) * 1048576L),"
+        " a -> if(a >= {n} * 1048576L, cast(a & 1048575 as int), null))"
     )
-    # Ten parts mostly do; only where they don't, as many as there are words wanted.
-    taken = f"coalesce(nullif({taken.replace('{most}', '10')}, 0), {taken.replace('{most}', '{n}')})"
+    # Ten parts mostly do; only where they don't, as many as there are words wanted. 0 where the text ends before.
+    taken = f"coalesce({taken.replace('{most}', '10')}, {taken.replace('{most}', '{n}')}, 0)"
     # Most parts stand alone; a look at the second next open one spares them the sum.
     short = f"sizes[i] + coalesce(get(sizes, i {step} 1), 0) < {{n}} and not coalesce(get(open, j {step} 2) = i {step} 2, false)"
     first, last = ("x.i - x.k + 1", "x.i") if to_left else ("x.i", "x.i + x.k - 1")
