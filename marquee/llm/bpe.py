@@ -39,6 +39,27 @@ def byte_letters() -> list[str]:
     return letters
 
 
+# First and last code points of the letters that Unicode got after version 16. The
+# vocabularies' own rules don't take them for letters.
+LATER_LETTERS = """
+558 558, 58B 58C, 88F 88F, C5C C5C, CDC CDC, 208F 208F, 209D 209F, A7CE A7CF, A7D2 A7D2, A7D4 A7D4, A7DD A7DD,
+A7E2 A7E2, A7F1 A7F1, AB6C AB6D, 107BB 107BF, 10940 10959, 10EC5 10EC7, 10ED9 10EEE, 11B0A 11B0A, 11DB0 11DDB,
+11DF1 11DF1, 16EA0 16EB8, 16EBB 16ED3, 16FF2 16FF3, 187F8 187FF, 18CD6 18CDA, 18D09 18D20, 18D80 18DF2,
+18E00 19191, 191A0 191D2, 1B123 1B128, 1B168 1B168, 1D6A6 1D6A6, 1DF1F 1DF24, 1DF2B 1DF81, 1DF90 1DF96,
+1DFCD 1DFFF, 1E6C0 1E6DE, 1E6E0 1E6E2, 1E6E4 1E6E5, 1E6E7 1E6ED, 1E6F0 1E6F4, 1E6FE 1E6FF, 2B73A 2B73F,
+2B81E 2B81E, 2CEA2 2CEAD, 323B0 33479, 3D000 3FC3F
+"""
+# First and last capitals that Unicode got after version 15, and the first one's small letter.
+LATER_CAPITALS = """
+1C89 1C89 1C8A, A7CB A7CB 264, A7CC A7CC A7CD, A7CE A7CE A7CF, A7D2 A7D2 A7D3, A7D4 A7D4 A7D5, A7DA A7DA A7DB,
+A7DC A7DC 19B, 10D50 10D65 10D70, 16EA0 16EB8 16EBB
+"""
+
+
+def _ranges(table: str) -> Iterator[list[int]]:
+    return ([int(x, 16) for x in entry.split()] for entry in table.split(","))
+
+
 class WordEndBpe:
     """A vocabulary file whose words end in a suffix and whose text is lower-cased and split by a pattern.
 
@@ -59,6 +80,9 @@ class WordEndBpe:
         self.special = special
         self.special_at = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.split = regex.compile(splits[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        # Later letters are split like symbols.
+        self.symbols = {c: 1 for first, last in _ranges(LATER_LETTERS) for c in range(first, last + 1)}
+        self.small = {c: small + c - first for first, last, small in _ranges(LATER_CAPITALS) for c in range(first, last + 1)}
         self.merges = {}
         for rank, pair in enumerate(model["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
@@ -105,10 +129,11 @@ class WordEndBpe:
                 out.append(self.special[part])
                 continue
             if part.isascii():
-                plain = part.lower()
+                found = self.split.findall(part.lower())
             else:
-                plain = "".join([c.lower() for c in unicodedata.normalize("NFC", part)])
-            for piece in self.split.findall(plain):
+                plain = "".join([c.lower() for c in unicodedata.normalize("NFC", part)]).translate(self.small)
+                found = [plain[slice(*m.span())] for m in self.split.finditer(plain.translate(self.symbols))]
+            for piece in found:
                 out += self.pieces[piece]
         return out
 

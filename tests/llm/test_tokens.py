@@ -14,7 +14,7 @@ from marquee.llm.token_counts import count_long, count_tokens
 # Made-up texts with odd letters, spaces and special tokens.
 TEXTS = [
     None, "", " \n ", "Hello  World's 123 <|endoftext|>x<|startoftext|> naïve 🙂\x00 a", "ΣΑΣ İstanbul ǅ ﬁ Å é à́",
-    "a\x0bb\x1cd\x85f\xa0g", "don't I'LL we'Ve '", "x" * 3000, "日本語 ١٢٣ ½²", "﻿a a­b", "word " * 40_000 + "end",
+    "a\x0bb\x1cd\x85f\xa0g", "don't I'LL we'Ve '", "x" * 3000, "日本語 ١٢٣ ½²", "﻿a a­b", "a\U0003d000b \u0558x \U000323b0", "word " * 40_000 + "end",
 ]
 SCHEMA = "doc_id long, text string, token_ids int, n_tokens string"
 
@@ -24,7 +24,7 @@ def library():
     return Tokenizer.from_str(read_definition())
 
 
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn", "Co"]), max_size=60))
+@given(st.text(st.characters(exclude_categories=["Cs"]), max_size=60))
 @settings(max_examples=150, deadline=None)
 def test_any_text_encodes_and_decodes_as_in_the_library(text):
     definition = read_definition()
