@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.columns import ITEM, RATING, RATING_FILES_SCHEMA, RATINGS_SCHEMA, TIME, USER
 from marquee.operators import latest as L
 from marquee.sources import drops as D
+from marquee.streaming.compaction import Snapshot, last_complete_batch, snapshot_in_use, use_snapshot, write_snapshot
 from marquee.streaming.sinks import batch_limit, batch_writer, read_batches, read_current, run_to_end
 
 
@@ -85,14 +86,35 @@ def run_upsert(spark: SparkSession, landing: str, out: str, files_per_batch: int
     run_to_end(_start(latest, "update", f"{out}/latest_drops", f"{out}/_progress/latest_drops"))
 
 
-def merged_table(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
-    """The starting table merged with every drop row kept so far."""
+def merged_table(spark: SparkSession, base: DataFrame, out: str, up_to: int | None = None) -> DataFrame:
+    """The starting table merged with every drop row kept so far, or up to a micro-batch.
+
+    Once :func:`use_snapshot` has put a snapshot in use, that takes the starting table's
+    place, and only later batches are read.
+    """
+    snapshot = snapshot_in_use(spark, f"{out}/snapshots")
     state = read_current(
         spark, f"{out}/latest_drops",
         f"{USER} bigint, {ITEM} bigint, _best struct<_has_time:boolean,_time:timestamp,"
         "_drop:boolean,_rating:float,_orig_time:timestamp>",
-        [USER, ITEM],
+        [USER, ITEM], after=snapshot and snapshot.batch_id, up_to=up_to,
     )
     drops = state.select(USER, ITEM, F.col("_best._rating").alias(RATING),
                          F.col("_best._orig_time").alias(TIME))
-    return L.merge_latest(base, drops)
+    return L.merge_latest(spark.read.parquet(snapshot.folder) if snapshot else base, drops)
+
+
+def snapshot_table(spark: SparkSession, base: DataFrame, out: str) -> Snapshot:
+    """Write the merged table up to its last complete batch as a snapshot that is not yet in use.
+
+    Without new batches it is the snapshot in use, and nothing is written.
+    """
+    present, last = snapshot_in_use(spark, f"{out}/snapshots"), last_complete_batch(spark, f"{out}/latest_drops")
+    if present and present.batch_id >= last:
+        return present
+    return write_snapshot(merged_table(spark, base, out, last), f"{out}/snapshots", last)
+
+
+def compact(spark: SparkSession, base: DataFrame, out: str) -> None:
+    """Fold the starting table and all complete batches into one snapshot and let readers use it."""
+    use_snapshot(spark, f"{out}/snapshots", snapshot_table(spark, base, out))

@@ -37,9 +37,17 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_current(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row from the latest batch that emitted it (update-mode output)."""
+def read_current(spark: SparkSession, path: str, schema: str, keys: Sequence[str],
+                 after: int | None = None, up_to: int | None = None) -> DataFrame:
+    """Per key, the row from the latest batch that emitted it (update-mode output).
+
+    Only the folders of batches later than ``after`` and not later than ``up_to`` are read.
+    """
     rows = read_batches(spark, path, schema)
+    if after is not None:
+        rows = rows.where(F.col("batch_id") > after)
+    if up_to is not None:
+        rows = rows.where(F.col("batch_id") <= up_to)
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
