@@ -41,15 +41,17 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = pii.find_personal_data(_documents(spark, folder))
     return found.select(
         "doc_id",
-        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in (*pii.KINDS, "secret")],
+        *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in pii.KINDS],
         F.sha2(pii.spans_text(*pii.KINDS), 256).alias("base_sha256"),
         pii.spans_text(*pii.KINDS, "secret").alias("spans"),
+        F.size("secret").cast("long").alias("n_secret"),
     )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether the rules keep it."""
-    return judge_quality(_documents(spark, folder)).drop("text")
+    judged = judge_quality(_documents(spark, folder)).drop("text")
+    return judged.select(*[c for c in judged.columns if c != "lost_percent"], "lost_percent")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
