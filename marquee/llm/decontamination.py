@@ -86,6 +86,8 @@ def matches(seeds: Seeds, words: np.ndarray, bounds: np.ndarray, percent: int) -
         return
     wanted = {min(SEED, len(w)) for w in seeds.items if len(w)}
     at, item, place = (np.concatenate(x) for x in zip(*[seeds.hits(hash_runs(words, n)) for n in wanted], strict=True))
+    if not len(at):
+        return
     text = np.searchsorted(bounds, at, "right") - 1
     sizes = np.array([len(w) for w in seeds.items])
     # Hits of an item whose implied beginnings lie within half an item of each other are one passage.

@@ -51,3 +51,8 @@ def test_empty_tables(spark):
     assert find_contamination(docs.limit(0), items).count() == 0
     assert find_contamination(docs, items.limit(0)).count() == 0
     assert find_contamination(docs, items).first().end_word == 4
+
+
+def test_texts_without_any_seed(spark):
+    docs = spark.createDataFrame([(1, "none of these words is wanted", "", "")], DOCS)
+    assert find_contamination(docs, spark.createDataFrame([(1, "a b c d", 1)], ITEMS)).count() == 0
