@@ -10,7 +10,7 @@ from marquee import workspace
 from marquee.operators import als as A
 from marquee.operators.als_equations import equation_residuals, solve_users
 from marquee.operators.embedding_model import EmbeddingModel
-from marquee.operators.nearest import top_products
+from marquee.operators.nearest import top_lists, top_products
 from marquee.operators.packing import Scaler, pack_columns
 from marquee.plans import serving
 from marquee.sources import tables
@@ -62,6 +62,22 @@ def test_top_products_equal_sorting_all(spark):
     assert top_products(queries.limit(0), queries, 3).count() == top_products(queries, queries.limit(0), 3).count() == 0
 
 
+def test_top_lists_equal_sorting_all(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-2, 3, (90, 3)).astype(float)  # small whole numbers: many ties
+    barred = [None if i % 4 == 0 else sorted(map(int, rng.choice(120, i, replace=False))) for i in range(90)]
+    rows = [(i, v.tolist(), b) for i, (v, b) in enumerate(zip(vectors, barred, strict=True))]
+    queries = spark.createDataFrame(rows, "id long, vector array<float>, without array<long>")
+    for block_rows, k in ((4, 7), (20, 7), (100, 200)):
+        found = {}
+        for r in top_lists(queries, queries.drop("without"), k, block_rows).collect():
+            found.setdefault(r.id, []).append((-r.score, r.target))
+        for i in range(90):
+            left = sorted((-vectors[i] @ vectors[j], j) for j in range(90) if j not in (barred[i] or []))[:k]
+            assert sorted(found.get(i, [])) == left
+    assert top_lists(queries.limit(0), queries, 3).count() == top_lists(queries, queries.limit(0), 3).count() == 0
+
+
 def test_similar_movies_are_the_nearest(spark):
     rng = np.random.default_rng(3)
     places = rng.normal(size=(40, 45))
