@@ -276,7 +276,7 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes) -> DataFram
     byte, has no tokens: all figures are 0 and the digest is ''. Repeated rows count
     as documents of their own. Other columns are ignored.
     """
-    blocks = workspace.materialize(_aligned_blocks(docs, definition, model), "aligned-blocks")
+    blocks = workspace.materialize(_aligned_blocks(docs, definition, model), "aligned-blocks", large_rows=True)
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "x"))
     held = held.select("block", "place", "x.pairs", "x.holders")
     counts = held.groupBy("pairs").agg(F.sum("holders").alias("documents"))

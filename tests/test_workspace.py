@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from marquee import workspace
 
 
@@ -19,3 +22,12 @@ def test_materialize_and_cleanup_own_folders(spark):
     assert not os.path.exists(local)
     assert set(workspace._MADE) == before
     assert workspace.cleanup(spark, ["/not/made/here"]) == 0
+
+
+def test_few_large_rows_are_held_at_once(spark):
+    rows = spark.range(0, 20, 1, 1).select("id", F.expr("transform(sequence(1, 250000), x -> xxhash64(x, id))").alias("numbers"))
+    back = workspace.materialize(rows, "large-rows", large_rows=True)
+    (path,) = back.inputFiles()
+    written = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert max(written.row_group(i).total_byte_size for i in range(written.num_row_groups)) < 24 << 20
+    assert back.count() == 20
