@@ -125,15 +125,19 @@ def repeated_parts(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .select("row_key", F.struct("doc_id", "row_key", "w.first").alias("place"), "w.*"),
         "line-windows",
     )
+    workspace.discard(texts)
+    workspace.discard(twice)
     same = ["fingerprint", "content"]
     # All windows but the earliest of their kind are later ones. Each is met by its own place, so a passage with very many copies is no hot key.
     earliest = windows.groupBy(*same).agg(F.min("place").alias("place")).select(*same, "place.row_key", "place.first")
     later = windows.join(earliest, ["row_key", "first", *same], "left_anti")
-    return (
-        later.select("row_key", F.explode(F.sequence("first", "last")).alias("part"))
-        .groupBy("row_key")
-        .agg(F.collect_set("part").alias("places"))
-    )
+    # Runs are gathered as one number each; their parts are only listed once a text has all of its runs.
+    runs = later.groupBy("row_key").agg(F.collect_list(F.shiftleft(F.col("first").cast("long"), 31).bitwiseOR(F.col("last"))).alias("runs"))
+    # In order, each run adds the parts after the end of the one before it.
+    new = "sequence(greatest(cast(shiftright(r, 31) as int), {end} + 1), cast(r & 2147483647 as int))"
+    end = "coalesce(cast(get(s, i - 1) & 2147483647 as int), -1)"
+    parts = f"transform(array(array_sort(runs)), s -> flatten(transform(s, (r, i) -> if({end} < (r & 2147483647), {new.format(end=end)}, array()))))[0]"
+    return runs.select("row_key", F.expr(f"array_distinct({parts})").alias("places"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:

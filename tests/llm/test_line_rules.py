@@ -6,7 +6,8 @@ import random
 import re
 from collections import Counter
 
-from marquee.llm.line_dedup import remove_repeated_lines
+from marquee import workspace
+from marquee.llm.line_dedup import remove_repeated_lines, repeated_parts
 from marquee.llm.quality_rules import judge_quality
 
 SCHEMA = "doc_id long, text string, words string, removed_lines int, lines int"
@@ -36,6 +37,18 @@ def test_removes_every_run_that_occurred_earlier(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_repeated_passages_take_one_row_per_run(spark):
+    # Lines made up for this test.
+    lines = [f"made up line {i} of a long text" for i in range(400)]
+    texts = ["\n".join(lines), "\n".join(lines), "\n".join(lines[100:])]
+    before = set(workspace._MADE)
+    found = repeated_parts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(sorted(r.places) for r in found.collect()) == [list(range(300)), list(range(400))]
+    # Only what the result reads is still there.
+    assert [p.rsplit("/", 1)[1][:12] for p in workspace._MADE if p not in before] == ["line-windows"]
+
+
 def test_removes_passages_inside_lines(spark):
     # Word soup made up for this test.
     rng = random.Random(4)

@@ -24,6 +24,16 @@ def test_materialize_and_cleanup_own_folders(spark):
     assert workspace.cleanup(spark, ["/not/made/here"]) == 0
 
 
+def test_discards_only_own_tables(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept")
+    kept, other = spark.read.parquet(f"{tmp_path}/kept"), workspace.materialize(spark.range(4), "check")
+    gone = workspace.materialize(spark.range(5), "check")
+    for table in (kept, gone):
+        workspace.discard(table)
+    assert (kept.count(), other.count()) == (3, 4)
+    assert not os.path.exists(gone.inputFiles()[0].removeprefix("file://"))
+
+
 def test_few_large_rows_are_held_at_once(spark):
     rows = spark.range(0, 20, 1, 1).select("id", F.expr("transform(sequence(1, 250000), x -> xxhash64(x, id))").alias("numbers"))
     back = workspace.materialize(rows, "large-rows", large_rows=True)
