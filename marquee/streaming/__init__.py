@@ -6,6 +6,6 @@ into its own ``batch_id=N`` folder. A restarted batch overwrites its folder,
 so replays after a failure neither lose nor repeat rows; readers resolve the
 current value of each key from the latest batch that touched it.
 
-For large states, run these jobs with the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), set before the first start.
+State is kept on the executors' disks by Spark's RocksDB store, unless the session names
+another one (``spark.sql.streaming.stateStore.providerClass``).
 """

@@ -19,7 +19,7 @@ from marquee.columns import ITEM, RATING, RATING_FILES_SCHEMA, RATINGS_SCHEMA, T
 from marquee.operators import latest as L
 from marquee.sources import drops as D
 from marquee.streaming.compaction import Snapshot, last_complete_batch, snapshot_in_use, use_snapshot, write_snapshot
-from marquee.streaming.sinks import batch_limit, batch_writer, read_batches, read_current, run_to_end
+from marquee.streaming.sinks import batch_limit, read_batches, read_current, run_to_end, start
 
 
 def _parsed_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
@@ -31,21 +31,11 @@ def _parsed_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return D.parse_lines(lines)
 
 
-def _start(df: DataFrame, mode: str, out: str, checkpoint: str):
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(batch_writer(out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def run_quarantine(spark: SparkSession, landing: str, out: str, checkpoint: str,
                    files_per_batch: int | None = None) -> None:
     """Append the rejected lines of newly landed deliveries to the quarantine."""
     rejected = D.quarantine(_parsed_stream(spark, landing, files_per_batch))
-    run_to_end(_start(rejected, "append", out, checkpoint))
+    run_to_end(start(rejected, "append", out, checkpoint))
 
 
 def run_clean(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -53,7 +43,7 @@ def run_clean(spark: SparkSession, landing: str, out: str, checkpoint: str,
     """Append valid ratings never seen before; uniqueness is kept in the state store."""
     parsed = _parsed_stream(spark, landing, files_per_batch)
     valid = parsed.where(~F.col("skipped") & F.col("reason").isNull()).select(USER, ITEM, RATING, TIME)
-    run_to_end(_start(valid.dropDuplicates([USER, ITEM, RATING, TIME]), "append", out, checkpoint))
+    run_to_end(start(valid.dropDuplicates([USER, ITEM, RATING, TIME]), "append", out, checkpoint))
 
 
 def run_ingest(spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None) -> None:
@@ -83,7 +73,7 @@ def run_upsert(spark: SparkSession, landing: str, out: str, files_per_batch: int
     parsed = _parsed_stream(spark, landing, files_per_batch)
     valid = parsed.where(~F.col("skipped") & F.col("reason").isNull())
     latest = valid.groupBy(USER, ITEM).agg(F.max(L.order_key(F.lit(True))).alias("_best"))
-    run_to_end(_start(latest, "update", f"{out}/latest_drops", f"{out}/_progress/latest_drops"))
+    run_to_end(start(latest, "update", f"{out}/latest_drops", f"{out}/_progress/latest_drops"))
 
 
 def merged_table(spark: SparkSession, base: DataFrame, out: str, up_to: int | None = None) -> DataFrame:

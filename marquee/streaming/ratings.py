@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.columns import ITEM, RATING, RATINGS_SCHEMA, USER
 from marquee.operators import latest as L
-from marquee.streaming.sinks import batch_limit, batch_writer, read_current, run_to_end
+from marquee.streaming.sinks import batch_limit, read_current, run_to_end, start
 
 
 def _source(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
@@ -19,23 +19,12 @@ def _source(spark: SparkSession, landing: str, files_per_batch: int | None) -> D
     )
 
 
-def _run(agg: DataFrame, out: str, checkpoint: str) -> None:
-    query = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-
-
 def run_activity(spark: SparkSession, landing: str, out: str, checkpoint: str, key: str,
                  files_per_batch: int | None = None) -> None:
     """Count non-null ratings per ``key`` (user_id or movie_id) over everything
     that has landed; rows with a null key are ignored. Stops when caught up."""
     rows = _source(spark, landing, files_per_batch).where(F.col(key).isNotNull())
-    _run(rows.groupBy(key).agg(F.count(RATING).alias("n")), out, checkpoint)
+    run_to_end(start(rows.groupBy(key).agg(F.count(RATING).alias("n")), "update", out, checkpoint))
 
 
 def current_activity(spark: SparkSession, out: str, key: str) -> DataFrame:
@@ -51,7 +40,7 @@ def run_latest(spark: SparkSession, landing: str, out: str, checkpoint: str,
         F.col(ITEM).isNotNull() & F.col(RATING).isNotNull()
     )
     agg = rows.groupBy(USER, ITEM).agg(F.max(L.order_key()).alias("_best"))
-    _run(agg, out, checkpoint)
+    run_to_end(start(agg, "update", out, checkpoint))
 
 
 def current_latest(spark: SparkSession, out: str) -> DataFrame:
